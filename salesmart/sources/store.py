@@ -18,7 +18,7 @@ Layout under ``root``::
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,12 +53,17 @@ class TableStore:
     """A versioned Parquet table at ``root`` with schema ``schema``.
 
     ``partition_by`` names one column of ``schema`` to partition by, or None.
+    The log is read once per object; afterwards the object tracks its own
+    commits, so one writer per table is assumed (as with one load at a time).
     """
 
     spark: SparkSession
     root: str
     schema: StructType
     partition_by: str | None = None
+    _state: dict | None = field(default=None, repr=False)
+    _version: int = field(default=0, repr=False)
+    _tags: set = field(default_factory=set, repr=False)
 
     @property
     def _log_path(self) -> str:
@@ -79,31 +84,44 @@ class TableStore:
                 return False
             raise
 
-    def _current_entries(self, partitions: list[str] | None = None) -> list:
-        """Latest entry per partition since the last full replace (one row per partition)."""
+    def _load_state(self) -> None:
+        """Read the log once: latest folder per partition since the last full replace, and the version."""
+        if self._state is not None:
+            return
+        self._state, self._version, self._tags = {}, 0, set()
         if not self._has_log():
-            return []
+            return
         log = self._log()
+        self._tags = {r[0] for r in log.where(F.col("tag").isNotNull()).select("tag").distinct().collect()}
         last_full = log.where("replace_all").agg(F.max("version").alias("v"))
         live = log.crossJoin(last_full).where(F.col("v").isNull() | (F.col("version") >= F.col("v")))
-        if partitions is not None:
-            live = live.where(F.col("partition").isin(partitions))
-        latest = live.groupBy("partition").agg(F.max_by("path", "version").alias("path"))
-        return [r for r in latest.collect() if r["path"] is not None]
+        latest = live.groupBy("partition").agg(
+            F.max_by("path", "version").alias("path"), F.max("version").alias("version")
+        )
+        for r in latest.collect():
+            self._version = max(self._version, int(r["version"]))
+            if r["path"] is not None:
+                self._state[r["partition"]] = r["path"]
+
+    def _current_entries(self, partitions: list[str] | None = None) -> list[tuple[str, str]]:
+        """(partition, folder) of the current files, optionally only for some partitions."""
+        self._load_state()
+        if partitions is None:
+            return sorted(self._state.items())
+        return [(p, self._state[p]) for p in partitions if p in self._state]
 
     def exists(self) -> bool:
         return self._has_log()
 
     def committed(self, tag: str) -> bool:
         """Whether a commit with this tag has been published."""
-        return self._has_log() and self._log().where(F.col("tag") == tag).limit(1).count() > 0
+        self._load_state()
+        return tag in self._tags
 
     def version(self) -> int:
         """Number of the latest commit (0 when nothing was committed)."""
-        if not self._has_log():
-            return 0
-        v = self._log().agg(F.max("version")).first()[0]
-        return int(v or 0)
+        self._load_state()
+        return self._version
 
     def _file_schema(self) -> StructType:
         fields = [f for f in self.schema.fields if f.name != self.partition_by]
@@ -121,23 +139,21 @@ class TableStore:
         df = (
             self.spark.read.schema(self._file_schema())
             .option("basePath", self._data_path)
-            .parquet(*[e["path"] for e in entries])
+            .parquet(*[path for _, path in entries])
         )
         return df.select(self.schema.fieldNames())
 
     def partitions(self) -> list[str]:
         """Folder values of the current partitions (null shown as Spark's null folder name)."""
-        return [e["partition"] for e in self._current_entries()]
+        return [p for p, _ in self._current_entries()]
 
     def _write(self, df: DataFrame, version: int) -> dict[str, str]:
         """Write ``df`` as commit ``version``; returns partition text -> folder written."""
         target = f"{self._data_path}/version={version}"
-        out = df.select(self.schema.fieldNames())
-        writer = out.write.mode("errorifexists")
+        writer = df.select(self.schema.fieldNames()).write.mode("errorifexists")
         if self.partition_by:
-            out.write.mode("errorifexists").partitionBy(self.partition_by).parquet(target)
-        else:
-            writer.parquet(target)
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(target)
         files = self.spark.read.schema(self.schema).parquet(target).inputFiles()
         written: dict[str, str] = {}
         for f in files:
@@ -156,6 +172,17 @@ class TableStore:
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._log_path
         )
+        self._load_state()
+        if replace_all:
+            self._state = {}
+        for p, path in entries:
+            if path is None:
+                self._state.pop(p, None)
+            else:
+                self._state[p] = path
+        self._version = version
+        if tag is not None:
+            self._tags.add(tag)
 
     def replace(self, df: DataFrame, tag: str | None = None) -> int:
         """Publish ``df`` as the whole table; returns the new version."""
