@@ -215,9 +215,15 @@ def discount_vs_margin(fct_sales: DataFrame) -> DataFrame:
     )
 
 
-def unit_price_comparison(fct_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
-    joined = with_dim(fct_sales, dim_product, "product_id", ["category"])
-    return joined.groupBy("category").agg(
+def unit_price_comparison(
+    fct_sales: DataFrame, dim_product: DataFrame, by: str = "category"
+) -> DataFrame:
+    """Priced lines and min, mean (double) and max unit price per category, or per product."""
+    if by not in ("category", "product"):
+        raise ValueError("by must be 'category' or 'product'")
+    keys = ["category"] if by == "category" else ["product_id", "product_name"]
+    joined = with_dim(fct_sales, dim_product, "product_id", ["category", "product_name"])
+    return joined.groupBy(*keys).agg(
         F.count("unit_price").alias("priced_lines"),
         F.min("unit_price").alias("min_price"),
         mean("unit_price").alias("avg_price"),
@@ -352,6 +358,28 @@ def customer_cohort_retention(fct_sales: DataFrame) -> DataFrame:
     )
 
 
+def monthly_new_customers(fct_sales: DataFrame) -> DataFrame:
+    """Customers whose first order falls in each month, with the revenue of that first month.
+
+    Lines are reduced to (customer, month) revenue first, so each customer's
+    window holds at most one row per month of activity.
+    """
+    per_month = (
+        fct_sales.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_id", month_start("order_date").alias("month"))
+        .agg(F.sum("net_sales").alias("revenue"))
+    )
+    first = per_month.withColumn("_first", F.min("month").over(Window.partitionBy("customer_id")))
+    return (
+        first.where(F.col("month") == F.col("_first"))
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("new_customers"),
+            F.sum("revenue").cast(REVENUE_TYPE).alias("first_month_revenue"),
+        )
+    )
+
+
 def customer_revenue_concentration(fct_customer_summary: DataFrame) -> DataFrame:
     """Revenue per customer decile, biggest buyers first, with each decile's share."""
     known = fct_customer_summary.where(F.col("customer_id").isNotNull()).select(

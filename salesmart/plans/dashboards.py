@@ -436,6 +436,25 @@ from counted k join sizes s using (cohort_month)
 """
 
 
+def monthly_new_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """New customers per first-order month, with their first-month revenue."""
+    return reports.monthly_new_customers(build_star(spark, folder).fct_sales)
+
+
+MONTHLY_NEW_CUSTOMERS_SQL = STAR_SQL + """
+, per_month as (
+    select customer_id, cast(date_trunc('month', order_date) as date) as month,
+           sum(net_sales) as revenue
+    from fct_sales where customer_id is not null and order_date is not null group by 1, 2
+),
+firsts as (
+    select *, min(month) over (partition by customer_id) as first_month from per_month
+)
+select month, count(*) as new_customers, cast(sum(revenue) as decimal(34,4)) as first_month_revenue
+from firsts where month = first_month group by 1
+"""
+
+
 def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per customer decile, biggest buyers first."""
     return reports.customer_revenue_concentration(build_star(spark, folder).fct_customer_summary)

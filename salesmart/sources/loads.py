@@ -118,23 +118,42 @@ def _changes_path(store: TableStore, tag: str) -> str:
 def upsert(store: TableStore, batch: DataFrame, tag: str) -> UpsertResult:
     """Upsert stored-form rows on row_id; the newest source_batch wins; nothing is deleted.
 
-    The winning rows, with the versions they replace, are first appended to
-    the table's change feed under ``tag``; the months to rewrite are read
-    from there, so the list and the rewrite see one fixed set, and a replay
-    of an already committed tag only returns the recorded changes.
+    1. The batch's keys are matched against the whole table reading only
+       row_id and source_batch (order_month comes from the folder names), so
+       the full-table part of an upsert is a two-column scan.
+    2. The versions being replaced are read from the touched months only.
+    3. Winners and replaced versions are appended to the table's change feed
+       under ``tag``, then the touched months are rewritten from the feed.
+
+    A replay of an already committed tag only returns the recorded changes.
     """
     if not store.committed(tag):
         incoming = newest_per_key(batch)
-        cur = store.read().select(
-            "row_id",
-            F.col("source_batch").alias("_cur_batch"),
-            F.col("order_month").alias("_cur_month"),
-            F.struct(*SALES_COLUMNS).alias("_old"),
+        keys = incoming.select("row_id")
+        hits = (
+            store.read()
+            .select(
+                "row_id",
+                F.col("source_batch").alias("_cur_batch"),
+                F.col("order_month").alias("_cur_month"),
+            )
+            .join(keys, "row_id", "left_semi")
         )
-        winners = incoming.join(cur, "row_id", "left").where(
+        # Batch-sized; kept for the two uses below (recomputed if an executor is lost).
+        matched = incoming.join(hits, "row_id", "left").where(
             F.col("_cur_batch").isNull() | (F.col("source_batch") >= F.col("_cur_batch"))
+        ).persist()
+        old_months = [
+            r[0] for r in matched.where(F.col("_cur_batch").isNotNull()).select("_cur_month").distinct().collect()
+        ]
+        old = (
+            store.read(old_months)
+            .join(keys, "row_id", "left_semi")
+            .select("row_id", F.struct(*SALES_COLUMNS).alias("_old"))
         )
-        winners.write.mode("append").parquet(_changes_path(store, tag))
+        feed = matched.join(old, "row_id", "left")
+        feed.write.mode("append").parquet(_changes_path(store, tag))
+        matched.unpersist()
         result = changes(store, tag)
         if result.months:
             keep = store.read(result.months).join(result.winners.select("row_id"), "row_id", "left_anti")
@@ -174,22 +193,25 @@ def extract_since(df: DataFrame, cursor_col: str, cursor: str) -> DataFrame:
 def cursor_of(store: TableStore, extracted_on: datetime.date) -> str:
     """Latest order_date in the target not later than the extraction date, else the initial cursor.
 
-    Only months up to the extraction month are read; a mistyped future date
-    can therefore never push the cursor past real data.
+    Months are scanned newest first, starting at the extraction month; every
+    stored month holds at least one line, and all dates of an earlier month
+    lie before the extraction date, so the first month with an answer gives
+    it. Usually one month is read, and a mistyped future date can never push
+    the cursor past real data.
     """
-    months = [
-        datetime.date.fromisoformat(p) for p in store.partitions() if p[:1].isdigit()
-    ]
-    wanted = [m for m in months if m <= extracted_on]
-    if not wanted:
-        return INITIAL_CURSOR
-    latest = (
-        store.read(wanted)
-        .where(F.col("order_date") <= F.lit(extracted_on))
-        .agg(F.max("order_date"))
-        .first()[0]
+    months = sorted(
+        (datetime.date.fromisoformat(p) for p in store.partitions() if p[:1].isdigit()), reverse=True
     )
-    return INITIAL_CURSOR if latest is None else latest.isoformat()
+    for month in (m for m in months if m <= extracted_on):
+        latest = (
+            store.read([month])
+            .where(F.col("order_date") <= F.lit(extracted_on))
+            .agg(F.max("order_date"))
+            .first()[0]
+        )
+        if latest is not None:
+            return latest.isoformat()
+    return INITIAL_CURSOR
 
 
 RUN_LOG = StructType(
@@ -233,14 +255,12 @@ def delta_runs(snapshot: DataFrame, delta: DataFrame, snapshot_extracted_on: dat
 
     Only the batch ids and extraction dates (one row per batch) reach the driver.
     """
-    batches = (
-        delta.groupBy("batch_id").agg(F.min("extracted_at").alias("at")).orderBy("batch_id").collect()
-    )
+    # The UTC calendar day of the extraction instant, whatever the session time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.min("extracted_at")) / 86400).cast("int"))
+    batches = delta.groupBy("batch_id").agg(utc_day.alias("day")).orderBy("batch_id").collect()
     runs = [(0, snapshot_extracted_on, snapshot)]
     for b in batches:
-        at = b["at"]
-        day = at.date() if isinstance(at, datetime.datetime) else at
-        runs.append((int(b["batch_id"]), day, delta.where(F.col("batch_id") == b["batch_id"])))
+        runs.append((int(b["batch_id"]), b["day"], delta.where(F.col("batch_id") == b["batch_id"])))
     return runs
 
 

@@ -31,6 +31,7 @@ EXACT = [
     ("recency_distribution", d.recency_distribution, d.RECENCY_DISTRIBUTION_SQL),
     ("order_count_distribution", d.order_count_distribution, d.ORDER_COUNT_DISTRIBUTION_SQL),
     ("customer_cohort_retention", d.customer_cohort_retention, d.CUSTOMER_COHORT_RETENTION_SQL),
+    ("monthly_new_customers", d.monthly_new_customers, d.MONTHLY_NEW_CUSTOMERS_SQL),
     (
         "customer_revenue_concentration",
         d.customer_revenue_concentration,
