@@ -223,7 +223,7 @@ def declared_checks() -> list[Check]:
     return checks
 
 
-def _table_counts(table: str, df: DataFrame, as_of: str) -> DataFrame:
+def table_counts(table: str, df: DataFrame, as_of: str) -> DataFrame:
     """One row of (check, column, failures) for every not-null, unique and rule check of a table.
 
     Rows are grouped by the unique key once; null counts and rule violations
@@ -259,7 +259,7 @@ def _table_counts(table: str, df: DataFrame, as_of: str) -> DataFrame:
 
 def run_checks(tables: dict[str, DataFrame], as_of: str) -> DataFrame:
     """Evaluate all declared checks: table, check, column, severity, failures, passed."""
-    parts = [_table_counts(t, tables[t], as_of) for t in UNIQUE]
+    parts = [table_counts(t, tables[t], as_of) for t in UNIQUE]
     for relation, (key, dim_name) in RELATIONSHIPS.items():
         ids = tables[dim_name].select(F.col("id").alias("_id"))
         missing = (

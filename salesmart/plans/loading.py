@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans.star import STAR_SQL, build_star, star_from_sources
+from salesmart.plans.star import STAR_SQL, star_from_sources
 from salesmart.sources import loads
 from salesmart.sources.readers import read_sources, read_table
 from salesmart.sources.storage import new_run_dir

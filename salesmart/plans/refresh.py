@@ -56,7 +56,7 @@ def _check_table(name: str, df: DataFrame, tables: dict[str, DataFrame], as_of:
     """(checks, failed, warned) for the declared checks of one table; views have none."""
     if name not in quality.UNIQUE:
         return 0, 0, 0
-    counts = quality._table_counts(name, df, as_of)
+    counts = quality.table_counts(name, df, as_of)
     if name == "fct_sales":
         for relation, (key, dim_name) in quality.RELATIONSHIPS.items():
             ids = tables[dim_name].select(F.col("id").alias("_id"))

@@ -143,9 +143,18 @@ def upsert(store: TableStore, batch: DataFrame, tag: str) -> UpsertResult:
         matched = incoming.join(hits, "row_id", "left").where(
             F.col("_cur_batch").isNull() | (F.col("source_batch") >= F.col("_cur_batch"))
         ).persist()
-        old_months = [
-            r[0] for r in matched.where(F.col("_cur_batch").isNotNull()).select("_cur_month").distinct().collect()
-        ]
+        touched = (
+            matched.select(F.col("order_month").alias("m"), F.lit(False).alias("old"))
+            .unionByName(
+                matched.where(F.col("_cur_batch").isNotNull()).select(
+                    F.col("_cur_month").alias("m"), F.lit(True).alias("old")
+                )
+            )
+            .distinct()
+            .collect()
+        )
+        old_months = sorted({r["m"] for r in touched if r["old"]}, key=str)
+        months = sorted({r["m"] for r in touched}, key=str)
         old = (
             store.read(old_months)
             .join(keys, "row_id", "left_semi")
@@ -154,7 +163,7 @@ def upsert(store: TableStore, batch: DataFrame, tag: str) -> UpsertResult:
         feed = matched.join(old, "row_id", "left")
         feed.write.mode("append").parquet(_changes_path(store, tag))
         matched.unpersist()
-        result = changes(store, tag)
+        result = changes(store, tag, months)
         if result.months:
             keep = store.read(result.months).join(result.winners.select("row_id"), "row_id", "left_anti")
             store.rewrite_partitions(keep.unionByName(result.winners), result.months, tag)
@@ -164,11 +173,18 @@ def upsert(store: TableStore, batch: DataFrame, tag: str) -> UpsertResult:
     return changes(store, tag)
 
 
-def changes(store: TableStore, tag: str) -> UpsertResult:
-    """The rows an upsert under ``tag`` wrote, the versions they replaced, and the months touched."""
+def changes(store: TableStore, tag: str, months: list | None = None) -> UpsertResult:
+    """The rows an upsert under ``tag`` wrote, the versions they replaced, and the months touched.
+
+    ``months`` may be passed when already known; otherwise it is read from the feed.
+    """
     feed = (
         store.spark.read.parquet(_changes_path(store, tag)).dropDuplicates(["row_id"])
     )
+    winners = feed.select(RAW_SALES.fieldNames())
+    replaced = feed.where(F.col("_cur_batch").isNotNull()).select("row_id", "_old.*")
+    if months is not None:
+        return UpsertResult(months=months, winners=winners, replaced=replaced)
     months_df = (
         feed.select("order_month")
         .unionByName(
@@ -177,8 +193,6 @@ def changes(store: TableStore, tag: str) -> UpsertResult:
         .distinct()
     )
     months = [r[0] for r in months_df.collect()]
-    winners = feed.select(RAW_SALES.fieldNames())
-    replaced = feed.where(F.col("_cur_batch").isNotNull()).select("row_id", "_old.*")
     return UpsertResult(months=months, winners=winners, replaced=replaced)
 
 

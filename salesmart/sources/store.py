@@ -217,11 +217,3 @@ def _unescape(value: str) -> str:
     from urllib.parse import unquote
 
     return unquote(value)
-
-
-def _in_partitions(column: str, partitions: list) -> F.Column:
-    values = [p for p in partitions if p is not None]
-    cond = F.col(column).isin(values) if values else F.lit(False)
-    if any(p is None for p in partitions):
-        cond = cond | F.col(column).isNull()
-    return cond
