@@ -35,26 +35,23 @@ union all select 'ecom_region', count(*) from ecom_region
 """
 
 
-def _incremental(spark: SparkSession, folder: str) -> tuple[TableStore, DataFrame]:
+def _incremental(spark: SparkSession, folder: str) -> TableStore:
     snapshot = read_table(spark, folder, "ecom_sales")
     delta = read_table(spark, folder, "ecom_sales_delta")
-    root = new_run_dir(spark, "incremental")
     runs = loads.delta_runs(snapshot, delta, SNAPSHOT_EXTRACTED_ON)
-    store = loads.incremental_load(spark, runs, f"{root}/ecom_sales", f"{root}/_runs")
-    return store, spark.read.schema(loads.RUN_LOG).parquet(f"{root}/_runs")
+    return loads.incremental_load(spark, runs, f"{new_run_dir(spark, 'incremental')}/ecom_sales")
 
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """The raw sales table after the snapshot run and every change batch, loaded by cursor."""
-    store, _ = _incremental(spark, folder)
-    return loads.sales_columns(store.read())
+    return loads.sales_columns(_incremental(spark, folder).read())
 
 
 def late_rows_missed_by_cursor(spark: SparkSession, folder: str) -> DataFrame:
     """Change rows that the incremental load's cursor never takes."""
-    _, log = _incremental(spark, folder)
+    store = _incremental(spark, folder)
     delta = read_table(spark, folder, "ecom_sales_delta")
-    return loads.late_rows(delta, log)
+    return loads.late_rows(delta, loads.run_cursors(store))
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:

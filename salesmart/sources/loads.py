@@ -12,6 +12,7 @@ every upsert is tagged so that a replayed batch changes nothing.
 from __future__ import annotations
 
 import datetime
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -115,7 +116,7 @@ def _changes_path(store: TableStore, tag: str) -> str:
     return f"{store.root}/_changes/{safe}"
 
 
-def upsert(store: TableStore, batch: DataFrame, tag: str) -> UpsertResult:
+def upsert(store: TableStore, batch: DataFrame, tag: str, note: str | None = None) -> UpsertResult:
     """Upsert stored-form rows on row_id; the newest source_batch wins; nothing is deleted.
 
     1. The batch's keys are matched against the whole table reading only
@@ -166,9 +167,9 @@ def upsert(store: TableStore, batch: DataFrame, tag: str) -> UpsertResult:
         result = changes(store, tag, months)
         if result.months:
             keep = store.read(result.months).join(result.winners.select("row_id"), "row_id", "left_anti")
-            store.rewrite_partitions(keep.unionByName(result.winners), result.months, tag)
+            store.rewrite_partitions(keep.unionByName(result.winners), result.months, tag, note)
         else:
-            store.rewrite_partitions(result.winners, [], tag)
+            store.rewrite_partitions(result.winners, [], tag, note)
         return result
     return changes(store, tag)
 
@@ -228,26 +229,20 @@ def cursor_of(store: TableStore, extracted_on: datetime.date) -> str:
     return INITIAL_CURSOR
 
 
-RUN_LOG = StructType(
-    [
-        StructField("run", IntegerType()),
-        StructField("extracted_on", DateType()),
-        StructField("cursor_date", DateType()),
-    ]
-)
+RUN_NOTE = "struct<extracted_on:date,cursor_date:date>"
+"""Note each incremental run commits with: its extraction date and the cursor it used."""
 
 
 def incremental_load(
     spark: SparkSession,
     runs: list[tuple[int, datetime.date, DataFrame]],
     target: str,
-    run_log: str,
 ) -> TableStore:
     """Apply cursor-based runs in order: take rows on or after the cursor, upsert them on row_id.
 
-    ``runs`` holds (run number, extraction date, rows). The cursor of each run
-    is appended to the ``run_log`` Parquet folder after its upsert commits; a
-    run already committed is skipped, so rerunning a run changes nothing.
+    ``runs`` holds (run number, extraction date, rows). Each run's cursor is
+    published in the note of its commit, atomically with its rows; a run
+    already committed is skipped, so rerunning a run changes nothing.
     """
     store = raw_sales_store(spark, target)
     for run, extracted_on, rows in runs:
@@ -256,14 +251,21 @@ def incremental_load(
             continue
         cursor = cursor_of(store, extracted_on)
         taken = extract_since(rows, "order_date", cursor)
-        upsert(store, as_raw_sales(taken.select(SALES_COLUMNS), run), tag)
-        entry = spark.createDataFrame(
-            [(run, extracted_on, datetime.date.fromisoformat(cursor))], RUN_LOG
-        )
-        entry.coalesce(1).write.mode("append").parquet(run_log)
+        note = json.dumps({"extracted_on": extracted_on.isoformat(), "cursor_date": cursor})
+        upsert(store, as_raw_sales(taken.select(SALES_COLUMNS), run), tag, note)
     return store
 
 
+def run_cursors(store: TableStore) -> DataFrame:
+    """(run, extracted_on, cursor_date) of every committed incremental run, from the commit log."""
+    runs = store.commits().where(F.col("tag").startswith("run="))
+    parsed = runs.select(
+        F.substring_index("tag", "=", -1).cast("int").alias("run"),
+        F.from_json("note", RUN_NOTE).alias("n"),
+    )
+    return parsed.select("run", "n.extracted_on", "n.cursor_date")
+
+
 def delta_runs(snapshot: DataFrame, delta: DataFrame, snapshot_extracted_on: datetime.date):
     """Run list for ``incremental_load``: the snapshot as run 0, then each batch by batch_id.
 

@@ -8,7 +8,8 @@ they never see a half-written table, and a failed write leaves the previous
 version in place. A commit may replace the whole table or only some
 partitions (say, order months); the other partitions keep the files they
 already have. Commits carry a tag so that a replayed batch can be recognised
-and skipped.
+and skipped, and an optional note (such as the load cursor a run used), which
+is published atomically with the data.
 
 Layout under ``root``::
 
@@ -40,6 +41,7 @@ LOG_SCHEMA = StructType(
         StructField("replace_all", BooleanType(), False),
         StructField("partition", StringType()),
         StructField("path", StringType()),
+        StructField("note", StringType()),
     ]
 )
 
@@ -165,10 +167,12 @@ class TableStore:
                 written[""] = folder
         return written
 
-    def _publish(self, version: int, tag: str | None, replace_all: bool, entries: list[tuple]) -> None:
-        rows = [(version, tag, replace_all, p, path) for p, path in entries]
+    def _publish(
+        self, version: int, tag: str | None, replace_all: bool, entries: list[tuple], note: str | None = None
+    ) -> None:
+        rows = [(version, tag, replace_all, p, path, note) for p, path in entries]
         if not rows:
-            rows = [(version, tag, replace_all, None, None)]
+            rows = [(version, tag, replace_all, None, None, note)]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._log_path
         )
@@ -184,14 +188,16 @@ class TableStore:
         if tag is not None:
             self._tags.add(tag)
 
-    def replace(self, df: DataFrame, tag: str | None = None) -> int:
+    def replace(self, df: DataFrame, tag: str | None = None, note: str | None = None) -> int:
         """Publish ``df`` as the whole table; returns the new version."""
         version = self.version() + 1
         written = self._write(df, version)
-        self._publish(version, tag, True, sorted(written.items(), key=lambda kv: kv[0]))
+        self._publish(version, tag, True, sorted(written.items(), key=lambda kv: kv[0]), note)
         return version
 
-    def rewrite_partitions(self, df: DataFrame, partitions: list, tag: str | None = None) -> int:
+    def rewrite_partitions(
+        self, df: DataFrame, partitions: list, tag: str | None = None, note: str | None = None
+    ) -> int:
         """Replace the listed partitions with the rows of ``df`` (which must lie in them).
 
         A listed partition that receives no rows becomes empty; partitions not
@@ -206,9 +212,17 @@ class TableStore:
         if extra:
             raise ValueError(f"rows outside the listed partitions: {sorted(extra)[:5]}")
         entries = [(p, written.get(p)) for p in sorted(wanted)]
-        self._publish(version, tag, False, entries)
+        self._publish(version, tag, False, entries, note)
         return version
 
+    def commits(self) -> DataFrame:
+        """One row per published commit: version, tag and the note stored with it."""
+        if not self._has_log():
+            return self.spark.createDataFrame([], LOG_SCHEMA).select("version", "tag", "note")
+        return self._log().groupBy("version").agg(
+            F.first("tag").alias("tag"), F.first("note").alias("note")
+        )
+
 
 def _unescape(value: str) -> str:
     """Undo Spark's escaping of partition folder names (only '%xx' sequences)."""

@@ -83,9 +83,11 @@ def test_rerunning_a_run_changes_nothing(spark, sf0001, tmp_path):
     snapshot = read_table(spark, sf0001, "ecom_sales")
     delta = read_table(spark, sf0001, "ecom_sales_delta")
     runs = loads.delta_runs(snapshot, delta, datetime.date(2026, 6, 30))[:3]
-    store = loads.incremental_load(spark, runs, str(tmp_path / "t"), str(tmp_path / "log"))
+    store = loads.incremental_load(spark, runs, str(tmp_path / "t"))
     before = sorted(map(tuple, store.read().collect()))
     version = store.version()
-    store = loads.incremental_load(spark, runs, str(tmp_path / "t"), str(tmp_path / "log"))
+    cursors = sorted(tuple(r) for r in loads.run_cursors(store).collect())
+    assert [c[0] for c in cursors] == [0, 1, 2] and cursors[0][2] == datetime.date(2018, 1, 1)
+    store = loads.incremental_load(spark, runs, str(tmp_path / "t"))
     assert store.version() == version
     assert sorted(map(tuple, store.read().collect())) == before
