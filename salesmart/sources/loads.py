@@ -116,6 +116,20 @@ def _changes_path(store: TableStore, tag: str) -> str:
     return f"{store.root}/_changes/{safe}"
 
 
+def key_hits(store: TableStore, keys: DataFrame) -> DataFrame:
+    """Current version (source batch, month) of every stored row_id that occurs in ``keys``.
+
+    Reads only row_id and source_batch from the files; the month is the
+    partition folder. This is the only part of an upsert that touches the
+    whole table.
+    """
+    return (
+        store.read()
+        .select("row_id", F.col("source_batch").alias("_cur_batch"), F.col("order_month").alias("_cur_month"))
+        .join(keys, "row_id", "left_semi")
+    )
+
+
 def upsert(store: TableStore, batch: DataFrame, tag: str, note: str | None = None) -> UpsertResult:
     """Upsert stored-form rows on row_id; the newest source_batch wins; nothing is deleted.
 
@@ -131,15 +145,7 @@ def upsert(store: TableStore, batch: DataFrame, tag: str, note: str | None = Non
     if not store.committed(tag):
         incoming = newest_per_key(batch)
         keys = incoming.select("row_id")
-        hits = (
-            store.read()
-            .select(
-                "row_id",
-                F.col("source_batch").alias("_cur_batch"),
-                F.col("order_month").alias("_cur_month"),
-            )
-            .join(keys, "row_id", "left_semi")
-        )
+        hits = key_hits(store, keys)
         # Batch-sized; kept for the two uses below (recomputed if an executor is lost).
         matched = incoming.join(hits, "row_id", "left").where(
             F.col("_cur_batch").isNull() | (F.col("source_batch") >= F.col("_cur_batch"))

@@ -91,3 +91,14 @@ def test_rerunning_a_run_changes_nothing(spark, sf0001, tmp_path):
     store = loads.incremental_load(spark, runs, str(tmp_path / "t"))
     assert store.version() == version
     assert sorted(map(tuple, store.read().collect())) == before
+
+
+def test_upsert_scans_only_keys_of_the_whole_table(spark, sf0001, tmp_path):
+    store = loads.raw_sales_store(spark, str(tmp_path / "raw"))
+    store.replace(loads.as_raw_sales(read_table(spark, sf0001, "ecom_sales").distinct(), 0))
+    keys = read_table(spark, sf0001, "ecom_sales_delta").select("row_id")
+    hits = loads.key_hits(store, keys)
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line and "source_batch" in line]
+    assert scans and all("ReadSchema: struct<row_id:bigint,source_batch:int>" in line for line in scans)
+    assert hits.count() > 0
