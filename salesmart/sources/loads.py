@@ -130,54 +130,66 @@ def key_hits(store: TableStore, keys: DataFrame) -> DataFrame:
     )
 
 
-def upsert(store: TableStore, batch: DataFrame, tag: str, note: str | None = None) -> UpsertResult:
+def upsert(
+    store: TableStore, batch: DataFrame, tag: str, note: str | None = None, record_changes: bool = True
+) -> UpsertResult | None:
     """Upsert stored-form rows on row_id; the newest source_batch wins; nothing is deleted.
 
     1. The batch's keys are matched against the whole table reading only
-       row_id and source_batch (order_month comes from the folder names), so
-       the full-table part of an upsert is a two-column scan.
+       row_id and source_batch (``key_hits``).
     2. The versions being replaced are read from the touched months only.
-    3. Winners and replaced versions are appended to the table's change feed
-       under ``tag``, then the touched months are rewritten from the feed.
-
-    A replay of an already committed tag only returns the recorded changes.
+    3. With ``record_changes``, winners and replaced versions are appended to
+       the table's change feed under ``tag`` before the touched months are
+       rewritten, so that derived tables can be refreshed even after a
+       restart. Without it (nothing derives from the changes) the rewrite
+       uses the batch-sized match set directly.
+
+    A replay of an already committed tag changes nothing; it returns the
+    recorded changes, or None when none were recorded.
     """
-    if not store.committed(tag):
-        incoming = newest_per_key(batch)
-        keys = incoming.select("row_id")
-        hits = key_hits(store, keys)
-        # Batch-sized; kept for the two uses below (recomputed if an executor is lost).
-        matched = incoming.join(hits, "row_id", "left").where(
-            F.col("_cur_batch").isNull() | (F.col("source_batch") >= F.col("_cur_batch"))
-        ).persist()
-        touched = (
-            matched.select(F.col("order_month").alias("m"), F.lit(False).alias("old"))
-            .unionByName(
-                matched.where(F.col("_cur_batch").isNotNull()).select(
-                    F.col("_cur_month").alias("m"), F.lit(True).alias("old")
-                )
+    if store.committed(tag):
+        return changes(store, tag) if record_changes else None
+    incoming = newest_per_key(batch)
+    keys = incoming.select("row_id")
+    # Batch-sized; kept for the uses below. If it is lost it is recomputed from
+    # the same, still current, table files, so it gives the same rows.
+    matched = incoming.join(key_hits(store, keys), "row_id", "left").where(
+        F.col("_cur_batch").isNull() | (F.col("source_batch") >= F.col("_cur_batch"))
+    ).persist()
+    touched = (
+        matched.select(F.col("order_month").alias("m"), F.lit(False).alias("old"))
+        .unionByName(
+            matched.where(F.col("_cur_batch").isNotNull()).select(
+                F.col("_cur_month").alias("m"), F.lit(True).alias("old")
             )
-            .distinct()
-            .collect()
-        )
-        old_months = sorted({r["m"] for r in touched if r["old"]}, key=str)
-        months = sorted({r["m"] for r in touched}, key=str)
-        old = (
-            store.read(old_months)
-            .join(keys, "row_id", "left_semi")
-            .select("row_id", F.struct(*SALES_COLUMNS).alias("_old"))
         )
-        feed = matched.join(old, "row_id", "left")
+        .distinct()
+        .collect()
+    )
+    old_months = sorted({r["m"] for r in touched if r["old"]}, key=str)
+    months = sorted({r["m"] for r in touched}, key=str)
+    old = (
+        store.read(old_months)
+        .join(keys, "row_id", "left_semi")
+        .select("row_id", F.struct(*SALES_COLUMNS).alias("_old"))
+    )
+    feed = matched.join(old, "row_id", "left")
+    if record_changes:
         feed.write.mode("append").parquet(_changes_path(store, tag))
-        matched.unpersist()
         result = changes(store, tag, months)
-        if result.months:
-            keep = store.read(result.months).join(result.winners.select("row_id"), "row_id", "left_anti")
-            store.rewrite_partitions(keep.unionByName(result.winners), result.months, tag, note)
-        else:
-            store.rewrite_partitions(result.winners, [], tag, note)
-        return result
-    return changes(store, tag)
+    else:
+        result = UpsertResult(
+            months=months,
+            winners=feed.select(RAW_SALES.fieldNames()),
+            replaced=feed.where(F.col("_cur_batch").isNotNull()).select("row_id", "_old.*"),
+        )
+    if months:
+        keep = store.read(months).join(result.winners.select("row_id"), "row_id", "left_anti")
+        store.rewrite_partitions(keep.unionByName(result.winners), months, tag, note)
+    else:
+        store.rewrite_partitions(result.winners, [], tag, note)
+    matched.unpersist()
+    return result
 
 
 def changes(store: TableStore, tag: str, months: list | None = None) -> UpsertResult:
@@ -258,7 +270,7 @@ def incremental_load(
         cursor = cursor_of(store, extracted_on)
         taken = extract_since(rows, "order_date", cursor)
         note = json.dumps({"extracted_on": extracted_on.isoformat(), "cursor_date": cursor})
-        upsert(store, as_raw_sales(taken.select(SALES_COLUMNS), run), tag, note)
+        upsert(store, as_raw_sales(taken.select(SALES_COLUMNS), run), tag, note, record_changes=False)
     return store
 
 
