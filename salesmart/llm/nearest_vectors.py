@@ -26,7 +26,7 @@ BLOCK_ROWS = 16_384
 SUBSTRINGS = 24
 BITS = 16
 FIRST_RADIUS = 2
-LIKELY = 0.8
+LIKELY = 0.9
 """Chance to find a vector as near as the last one wanted, from which a search is wide enough."""
 ROUNDS = 10
 """Steps in which a rotation is fitted."""

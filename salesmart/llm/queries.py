@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import byte_pairs, language_model, near_vectors, nearest_vectors, packing, wavelet
+from salesmart.llm.repeated_bytes import remove_repeated_bytes
+from salesmart.llm.repeated_words import remove_repeated_words
 from salesmart.sources.storage import new_run_dir
 
 
@@ -64,3 +66,15 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings whose cosines reach 0.95."""
     return near_vectors.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 20 words and more that occur earlier, with a digest of what is left of each text."""
+    left = remove_repeated_words(_documents(spark, folder))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove strings of 100 bytes and more that occur earlier, with a digest of what is left of each text."""
+    left = remove_repeated_bytes(_documents(spark, folder))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("data", 256).alias("kept_sha256"))
