@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +57,37 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             break
     moved = np.flatnonzero(root != np.arange(len(root)))
     return places[moved], places[root[moved]]
+
+
+LINKS = "a long, b long, n long"
+
+
+def link_table(ids: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """Links between places of ``ids`` in brief: how many rows each id is linked to, and links that join the same ids.
+
+    Counts are rows of (id, null, count), links rows of (id, smaller id, 0). There are two rows an id at most, however
+    many links there are. ``copies`` tells how many rows each id stands for.
+    """
+    counts = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+    linked, order = np.flatnonzero(counts), np.argsort(ids)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(ids))
+    high, low = forest(place[left], place[right])
+    return pa.table(
+        {
+            "a": np.concatenate([ids[linked], ids[order[high]]]),
+            "b": pa.array([*[None] * len(linked), *ids[order[low]].tolist()], pa.int64()),
+            "n": np.concatenate([counts[linked].astype(np.int64), np.zeros(len(high), np.int64)]),
+        }
+    )
+
+
+def with_groups(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add n_links and component_id to classes of equal rows, which have ``id`` (the smallest) and ``copies``."""
+    groups = components(links.where("b is not null").select("a", "b"))
+    counts = links.where("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
+    return classes.join(counts, "id", "left").join(groups, "id", "left").select(
+        *classes.columns,
+        (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "id").alias("component_id"),
+    )

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.components import components, forest
+from salesmart.llm.components import LINKS, link_table, with_groups
 from salesmart.llm.vectors import directions, matrix, sampled_directions, with_vectors
 from salesmart.sources.storage import shared_dir
 
@@ -102,32 +102,13 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame
         if a_tile == group["tile_b"][0].as_py():
             once = left < right
             left, right = left[once], right[once]
-        links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-        linked = np.flatnonzero(links)
-        order = np.argsort(ids)
-        place = np.empty_like(order)
-        place[order] = np.arange(len(ids))
-        low, high = forest(place[left], place[right])
-        return pa.table(
-            {
-                "a": np.concatenate([ids[linked], ids[order[low]]]),
-                "b": pa.array([*[None] * len(linked), *ids[order[high]].tolist()], pa.int64()),
-                "n": np.concatenate([links[linked].astype(np.int64), np.zeros(len(low), np.int64)]),
-            }
-        )
+        return link_table(ids, copies, left, right)
 
     dealt = placed.mapInArrow(
         to_pairs, "vector array<double>, vec_id long, copies long, tile_a long, tile_b long, tile long"
     )
-    links = dealt.groupBy("tile_a", "tile_b").applyInArrow(compare, "a long, b long, n long").checkpoint()
-    groups = components(links.where("b is not null").select("a", "b")).withColumnRenamed("id", "vec_id")
-    counts = links.where("b is null").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n"))
-    marked = distinct.join(counts, "vec_id", "left").join(groups, "vec_id", "left")
-    marked = marked.select(
-        "vector",
-        (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"),
-    )
+    links = dealt.groupBy("tile_a", "tile_b").applyInArrow(compare, LINKS).checkpoint()
+    marked = with_groups(distinct.withColumnRenamed("vec_id", "id"), links).drop("id", "copies")
     vector = F.when(F.col("vec_id").isNotNull(), F.col("vector")).alias("vector")
     return (
         rows.select("vec_id", vector)

@@ -99,7 +99,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 100) -> DataFrame:
         for batch in slices(batches, "text"):
             data, bounds = text_bytes(batch.column("text"))
             kept, removed, runs = [], [], []
-            for spans, start, end in zip(batch.column("spans").to_pylist(), bounds, bounds[1:], strict=False):
+            for spans, start, end in zip(batch.column("_spans").to_pylist(), bounds, bounds[1:], strict=False):
                 gone = covered(spans, end - start, window)
                 kept.append(data[start:end][~gone].tobytes())
                 removed.append(int(gone.sum()))
@@ -109,4 +109,4 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 100) -> DataFrame:
             yield pa.record_batch([batch.column("doc_id"), *columns], names=names)
 
     schema = "doc_id long, data binary, n_bytes long, n_removed long, n_spans long"
-    return with_spans(documents, units).mapInArrow(remove, schema)
+    return with_spans(documents.select("doc_id", "text"), units).mapInArrow(remove, schema)

@@ -14,10 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructType
 
 from salesmart.llm.repeats import Units, covered, with_spans
-from salesmart.llm.texts import slices, text_bytes, word_hashes, words
+from salesmart.llm.texts import slices, text_bytes, with_fields, word_hashes, words
 
 
 def earlier_windows(symbols: np.ndarray, bounds: np.ndarray, docs: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
@@ -67,26 +69,47 @@ def read_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(data, starts, ends), bounds
 
 
+def without_words(column: pa.Array, spans: list[list[dict] | None], window: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Texts without the words of repeated windows, and how many words each had and lost.
+
+    With a run of words goes the white space up to the next one; the rest of a text stays as it is.
+    """
+    data, places = text_bytes(column)
+    starts, _, bounds = words(data, places)
+    sizes = np.diff(bounds)
+    gone = np.concatenate([np.zeros(0, bool), *map(covered, spans, sizes.tolist(), [window] * len(sizes))])
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    run = np.where(gone, text + 1, 0)
+    first = np.flatnonzero(gone & (np.diff(run, prepend=0) != 0))
+    last = np.flatnonzero(gone & (np.diff(run, append=0) != 0))
+    following = np.append(starts, len(data))[last + 1]
+    change = np.zeros(len(data) + 1, np.int32)
+    change[starts[first]] += 1
+    np.add.at(change, np.minimum(following, places[text[last] + 1]), -1)
+    left = change[:-1].cumsum() == 0
+    bounds_left = np.concatenate([[0], left.cumsum()])[places]
+    texts = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(bounds_left), pa.py_buffer(data[left]))
+    texts = pc.if_else(column.is_valid(), texts, pa.scalar(None, pa.large_string()))
+    return texts.cast(pa.string()), sizes, np.bincount(text[gone], minlength=len(sizes))
+
+
 def remove_repeated_words(documents: DataFrame, window: int = 20) -> DataFrame:
-    """Remove each word within ``window`` words that also start earlier: doc_id, text, n_words, n_removed.
+    """Remove each word within ``window`` words that also start earlier; adds n_words and n_removed.
 
-    Earlier is a smaller doc_id, or further up in the same document. Windows are judged on the texts as given. ``text``
-    has the words left, joined by one blank, and is empty for a null text. Rows with a null doc_id keep all their
-    words, repeated rows do not count against each other, and other columns are dropped.
+    Earlier is a smaller doc_id, or further up in the same document. Windows are judged on the texts as given. Texts
+    without repeated words are unchanged and null ones stay null. Rows with a null doc_id keep all their words, and repeated rows
+    do not count against each other. Other columns pass through, but earlier ones named n_words and n_removed are replaced.
     """
     units = Units(window, max(1, window // 4), read_words, lambda hashes: hashes, earlier_windows)
+    rows = documents.drop("n_words", "n_removed")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            data, bounds = text_bytes(batch.column("text"))
-            starts, ends, bounds = words(data, bounds)
-            data, places = data.tobytes(), list(zip(starts.tolist(), ends.tolist(), strict=True))
-            texts, removed = [], []
-            for spans, start, end in zip(batch.column("spans").to_pylist(), bounds, bounds[1:], strict=False):
-                gone = covered(spans, end - start, window)
-                texts.append(b" ".join([data[a:b] for a, b in (places[start + i] for i in np.flatnonzero(~gone))]))
-                removed.append(int(gone.sum()))
-            columns = [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(np.diff(bounds)), pa.array(removed, pa.int64())]
-            yield pa.record_batch([batch.column("doc_id"), *columns], names=["doc_id", "text", "n_words", "n_removed"])
-
-    return with_spans(documents, units).mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long")
+            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+            spans = columns.pop("_spans").to_pylist()
+            columns["text"], columns["n_words"], columns["n_removed"] = without_words(columns["text"], spans, window)
+            yield pa.RecordBatch.from_pydict(columns)
+
+    spanned = with_spans(rows, units)
+    schema = StructType([field for field in spanned.schema if field.name != "_spans"])
+    return spanned.mapInArrow(remove, with_fields(schema, n_words=LongType(), n_removed=LongType()))

@@ -85,7 +85,7 @@ def repeated_spans(documents: DataFrame, units: Units) -> DataFrame:
             columns = [anchor.view(np.int64), content.view(np.int64), ids, start << 32 | n]
             yield pa.record_batch([pa.array(x[known]) for x in columns], names=["anchor", "content", "doc_id", "place"])
 
-    found = documents.mapInArrow(cut, "anchor long, content long, doc_id long, place long")
+    found = documents.select("doc_id", "text").mapInArrow(cut, "anchor long, content long, doc_id long, place long")
     alike, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
     here = F.struct("doc_id", "place")
     found = (
@@ -98,15 +98,15 @@ def repeated_spans(documents: DataFrame, units: Units) -> DataFrame:
     )
     start, n = F.shiftright("place", 32).alias("start"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("n")
     copies = found.where("not first").select("doc_id", start, n)
-    unsure = found.where("first").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place", "kinds")).alias("parts"))
+    unsure = found.where("first").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place", "kinds")).alias("_parts"))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The units of unsure segments; of too frequent anchors, each window on its own with its hash as the anchor."""
         for batch in slices(batches, "text"):
-            wanted = batch.filter(batch.column("parts").is_valid())
+            wanted = batch.filter(batch.column("_parts").is_valid())
             symbols, bounds = units.read(wanted.column("text"))
             rows = []
-            for doc, begin, parts in zip(wanted.column("doc_id").to_pylist(), bounds, wanted.column("parts").to_pylist(), strict=False):
+            for doc, begin, parts in zip(wanted.column("doc_id").to_pylist(), bounds, wanted.column("_parts").to_pylist(), strict=False):
                 for part in parts:
                     start, n = part["place"] >> 32, part["place"] & 0xFFFFFFFF
                     data = symbols[begin + start : begin + start + n + units.window - 1]
@@ -123,7 +123,7 @@ def repeated_spans(documents: DataFrame, units: Units) -> DataFrame:
 
     # Texts are dealt by doc_id here and once more by whoever removes the spans; Spark shuffles them once for both.
     segment = "anchor long, doc_id long, start long, units binary"
-    opened = documents.join(unsure, "doc_id", "left").select("doc_id", "text", "parts").mapInArrow(contents, segment)
+    opened = documents.join(unsure, "doc_id", "left").mapInArrow(contents, segment)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -171,10 +171,10 @@ def repeated_spans(documents: DataFrame, units: Units) -> DataFrame:
 
 
 def with_spans(documents: DataFrame, units: Units) -> DataFrame:
-    """doc_id and text of every row, with ``spans``: the runs of repeated windows, or null."""
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    spans = repeated_spans(documents, units).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    return documents.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    """All columns of every row, with ``_spans``: the runs of repeated windows, or null."""
+    documents = documents.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
+    spans = repeated_spans(documents, units).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("_spans"))
+    return documents.join(spans, "doc_id", "left").select(*documents.columns, "_spans")
 
 
 def covered(spans: list[dict] | None, size: int, window: int) -> np.ndarray:
