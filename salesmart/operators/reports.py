@@ -300,7 +300,7 @@ def new_vs_returning(fct_customer_summary: DataFrame) -> DataFrame:
     """Customers and revenue of one-time versus returning buyers, with shares of the total."""
     known = fct_customer_summary.where(F.col("customer_id").isNotNull())
     agg = known.groupBy("is_returning_customer").agg(
-        F.count(F.lit(1)).alias("customers"), F.sum("total_net_sales").alias("revenue")
+        F.count(F.lit(1)).alias("customers"), F.sum("total_net_sales").cast(REVENUE_TYPE).alias("revenue")
     )
     everything = Window.partitionBy()
     return agg.select(
@@ -392,7 +392,7 @@ def customer_revenue_concentration(fct_customer_summary: DataFrame) -> DataFrame
     per_decile = (
         ranked.crossJoin(F.broadcast(total))
         .groupBy(decile.alias("decile"))
-        .agg(F.count(F.lit(1)).alias("customers"), F.sum("value").alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("value").cast(REVENUE_TYPE).alias("revenue"))
     )
     return per_decile.withColumn(
         "revenue_share", share("revenue", F.sum("revenue").over(Window.partitionBy()))

@@ -6,6 +6,8 @@ models read them through Catalyst, which inlines and prunes them.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,13 +60,23 @@ def distinct_sales(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
-def stage_sales(raw: DataFrame) -> DataFrame:
+def stage_sales(raw: DataFrame, reads: Collection[str] | None = None) -> DataFrame:
     """Sales lines, repeated rows once, with repeated R/P code prefixes collapsed.
 
     ``region_id`` and ``product_id`` are the repaired codes; the repair is
-    case-sensitive and keeps nulls and unknown codes as they are.
+    case-sensitive and keeps nulls and unknown codes as they are. Rows with
+    equal row_id are copies, so a caller that needs only some source columns
+    names them in ``reads``: the others are null and are neither scanned nor
+    shuffled.
     """
-    return distinct_sales(raw).select(
+    if reads is None:
+        lines = distinct_sales(raw)
+    else:
+        kept = {"row_id", *reads}
+        lines = distinct_sales(raw.select(*(f.name for f in raw.schema if f.name in kept))).select(
+            *(F.col(f.name) if f.name in kept else F.lit(None).cast(f.dataType).alias(f.name) for f in raw.schema)
+        )
+    return lines.select(
         "row_id",
         "order_id",
         "order_date",

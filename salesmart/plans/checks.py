@@ -51,7 +51,7 @@ def _dims(star: Star) -> dict[str, DataFrame]:
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Sales fact lines whose customer, product or location has no dimension row."""
-    star = build_star(spark, folder)
+    star = build_star(spark, folder, reads=("customer_id", "product_code", "region_code"))
     return quality.orphans(star.fct_sales, _dims(star))
 
 
@@ -69,7 +69,8 @@ where f.region_id is not null and not exists (select 1 from dim_region d where d
 
 def check_quantity_positive(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with a quantity of zero or less."""
-    return quality.bad_quantity(build_star(spark, folder).fct_sales)
+    s = build_star(spark, folder, reads=("quantity",))
+    return quality.bad_quantity(s.fct_sales)
 
 
 CHECK_QUANTITY_POSITIVE_SQL = STAR_SQL + "select row_id, quantity from fct_sales where quantity <= 0"
@@ -77,7 +78,8 @@ CHECK_QUANTITY_POSITIVE_SQL = STAR_SQL + "select row_id, quantity from fct_sales
 
 def check_discount_range(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with a discount outside 0 to 1."""
-    return quality.bad_discount(build_star(spark, folder).fct_sales)
+    s = build_star(spark, folder, reads=("discount",))
+    return quality.bad_discount(s.fct_sales)
 
 
 CHECK_DISCOUNT_RANGE_SQL = STAR_SQL + (
@@ -87,7 +89,8 @@ CHECK_DISCOUNT_RANGE_SQL = STAR_SQL + (
 
 def check_net_not_above_gross(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose net sales exceed gross sales."""
-    return quality.net_above_gross(build_star(spark, folder).fct_sales)
+    s = build_star(spark, folder, reads=("sales", "discount"))
+    return quality.net_above_gross(s.fct_sales)
 
 
 CHECK_NET_NOT_ABOVE_GROSS_SQL = STAR_SQL + (
@@ -97,7 +100,8 @@ CHECK_NET_NOT_ABOVE_GROSS_SQL = STAR_SQL + (
 
 def check_margin_range(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with a margin beyond plus or minus 100 percent (warn only)."""
-    return quality.margin_outliers(build_star(spark, folder).fct_sales)
+    s = build_star(spark, folder, reads=("sales", "profit"))
+    return quality.margin_outliers(s.fct_sales)
 
 
 CHECK_MARGIN_RANGE_SQL = STAR_SQL + (
@@ -107,7 +111,8 @@ CHECK_MARGIN_RANGE_SQL = STAR_SQL + (
 
 def check_not_future(spark: SparkSession, folder: str) -> DataFrame:
     """Lines dated after the run date."""
-    return quality.future_orders(build_star(spark, folder).fct_sales, RUN_DATE)
+    s = build_star(spark, folder, reads=("order_date",))
+    return quality.future_orders(s.fct_sales, RUN_DATE)
 
 
 CHECK_NOT_FUTURE_SQL = STAR_SQL + (
@@ -117,7 +122,8 @@ CHECK_NOT_FUTURE_SQL = STAR_SQL + (
 
 def audit_price_by_discount(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, whether the unit price is the same at every discount level."""
-    return quality.price_invariance(build_star(spark, folder).fct_sales)
+    s = build_star(spark, folder, reads=("product_code", "quantity", "sales", "discount"))
+    return quality.price_invariance(s.fct_sales)
 
 
 AUDIT_PRICE_BY_DISCOUNT_SQL = STAR_SQL + """

@@ -18,7 +18,7 @@ from salesmart.plans.star import STAR_SQL, build_star
 
 def kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, profit, distinct orders and number of customers, in one row."""
-    s = build_star(spark, folder)
+    s = build_star(spark, folder, reads=("order_id", "sales", "discount", "profit"))
     return reports.kpi_overview(s.fct_sales, s.dim_customer)
 
 
@@ -35,7 +35,7 @@ from (select sum(net_sales) as revenue, sum(profit) as profit, count(distinct or
 
 def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per month of the whole calendar, zero for months without lines."""
-    s = build_star(spark, folder)
+    s = build_star(spark, folder, reads=("order_date", "sales", "discount"))
     return reports.monthly_sales_trend(s.fct_sales, s.dim_date)
 
 
@@ -55,7 +55,8 @@ order by m.year, m.month
 
 def calendar_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by year, quarter and month with subtotals and a grand total."""
-    return reports.calendar_drilldown(build_star(spark, folder).fct_sales)
+    s = build_star(spark, folder, reads=("order_date", "sales", "discount"))
+    return reports.calendar_drilldown(s.fct_sales)
 
 
 CALENDAR_DRILLDOWN_SQL = STAR_SQL + """
@@ -81,7 +82,8 @@ from dated
 
 def quantity_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """Units sold per calendar month."""
-    return reports.quantity_over_time(build_star(spark, folder).fct_sales)
+    s = build_star(spark, folder, reads=("order_date", "quantity"))
+    return reports.quantity_over_time(s.fct_sales)
 
 
 QUANTITY_OVER_TIME_SQL = STAR_SQL + """
@@ -93,7 +95,7 @@ from fct_sales where order_date is not null group by 1, 2
 
 def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, profit and lines per month and product category."""
-    s = build_star(spark, folder)
+    s = build_star(spark, folder, reads=("order_date", "product_code", "profit", "sales", "discount"))
     return reports.monthly_category_revenue(s.fct_sales, s.dim_product)
 
 
@@ -109,7 +111,8 @@ group by 1, 2, 3
 
 def revenue_yoy_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue beside the same month a year earlier, with growth."""
-    return reports.revenue_yoy_by_month(build_star(spark, folder).fct_sales)
+    s = build_star(spark, folder, reads=("order_date", "sales", "discount"))
+    return reports.revenue_yoy_by_month(s.fct_sales)
 
 
 REVENUE_YOY_BY_MONTH_SQL = STAR_SQL + """
@@ -129,7 +132,7 @@ from monthly m left join monthly p on p.year = m.year - 1 and p.month = m.month
 
 def sales_by_market_region(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and lines per market and sub-region."""
-    s = build_star(spark, folder)
+    s = build_star(spark, folder, reads=("region_code", "sales", "discount"))
     return reports.sales_by_market_region(s.fct_sales, s.dim_region)
 
 
@@ -142,7 +145,7 @@ group by 1, 2
 
 def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and lines per country."""
-    s = build_star(spark, folder)
+    s = build_star(spark, folder, reads=("region_code", "sales", "discount"))
     return reports.sales_by_country(s.fct_sales, s.dim_region)
 
 
@@ -155,7 +158,8 @@ group by 1
 
 def sales_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and lines per customer segment of the line."""
-    return reports.sales_by_segment(build_star(spark, folder).fct_sales)
+    s = build_star(spark, folder, reads=("segment", "sales", "discount"))
+    return reports.sales_by_segment(s.fct_sales)
 
 
 SALES_BY_SEGMENT_SQL = STAR_SQL + """
@@ -166,7 +170,7 @@ from fct_sales group by 1
 
 def market_segment_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, profit and distinct orders per market and segment."""
-    s = build_star(spark, folder)
+    s = build_star(spark, folder, reads=("order_id", "segment", "region_code", "profit", "sales", "discount"))
     return reports.market_segment_matrix(s.fct_sales, s.dim_region)
 
 
@@ -182,7 +186,7 @@ group by 1, 2
 
 def category_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and profit per product category and sub-category."""
-    s = build_star(spark, folder)
+    s = build_star(spark, folder, reads=("product_code", "profit", "sales", "discount"))
     return reports.category_performance(s.fct_sales, s.dim_product)
 
 
@@ -196,7 +200,7 @@ group by 1, 2
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the highest revenue."""
-    s = build_star(spark, folder)
+    s = build_star(spark, folder, reads=("product_code", "sales", "discount"))
     return reports.top_products(s.fct_sales, s.dim_product, 10)
 
 
@@ -218,7 +222,7 @@ where r.rank <= 10
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The five best-selling products within each category."""
-    s = build_star(spark, folder)
+    s = build_star(spark, folder, reads=("product_code", "sales", "discount"))
     return reports.top_products_per_category(s.fct_sales, s.dim_product, 5)
 
 
@@ -241,7 +245,7 @@ select category, rank, product_id, revenue from ranked where rank <= 5
 
 def discount_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Money given away as discount per category."""
-    s = build_star(spark, folder)
+    s = build_star(spark, folder, reads=("product_code", "sales", "discount"))
     return reports.discount_by_category(s.fct_sales, s.dim_product)
 
 
@@ -254,7 +258,8 @@ group by 1
 
 def discount_vs_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Line count and margin range per discount level."""
-    return reports.discount_vs_margin(build_star(spark, folder).fct_sales)
+    s = build_star(spark, folder, reads=("profit", "sales", "discount"))
+    return reports.discount_vs_margin(s.fct_sales)
 
 
 DISCOUNT_VS_MARGIN_SQL = STAR_SQL + """
@@ -267,7 +272,7 @@ from fct_sales group by 1
 
 def unit_price_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Minimum, mean and maximum unit price per category."""
-    s = build_star(spark, folder)
+    s = build_star(spark, folder, reads=("product_code", "quantity", "sales"))
     return reports.unit_price_comparison(s.fct_sales, s.dim_product)
 
 
@@ -282,7 +287,7 @@ group by 1
 
 def loss_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Share of lines that are not profitable, per category."""
-    s = build_star(spark, folder)
+    s = build_star(spark, folder, reads=("product_code", "profit"))
     return reports.loss_share_by_category(s.fct_sales, s.dim_product)
 
 
@@ -298,7 +303,8 @@ group by 1
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per order."""
-    return reports.order_totals(build_star(spark, folder).fct_sales)
+    s = build_star(spark, folder, reads=("order_id", "order_date", "customer_id", "quantity", "profit", "sales", "discount"))
+    return reports.order_totals(s.fct_sales)
 
 
 ORDER_TOTALS_SQL = STAR_SQL + """
@@ -313,7 +319,8 @@ from fct_sales where order_id is not null group by 1
 
 def avg_order_value_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Average order value per year and segment."""
-    return reports.avg_order_value_by_segment(build_star(spark, folder).fct_sales)
+    s = build_star(spark, folder, reads=("order_id", "order_date", "segment", "sales", "discount"))
+    return reports.avg_order_value_by_segment(s.fct_sales)
 
 
 AVG_ORDER_VALUE_BY_SEGMENT_SQL = STAR_SQL + """
@@ -348,7 +355,7 @@ select 'edu_level', edu_level, count(*) from dim_customer group by 2
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers with the highest all-time net sales."""
-    s = build_star(spark, folder)
+    s = build_star(spark, folder, reads=("order_id", "customer_id", "sales", "discount"))
     return reports.top_customers(s.fct_customer_summary, s.dim_customer, 10)
 
 
@@ -367,7 +374,8 @@ where r.rank <= 10
 
 def new_vs_returning(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and revenue of one-time versus returning buyers, with shares."""
-    return reports.new_vs_returning(build_star(spark, folder).fct_customer_summary)
+    s = build_star(spark, folder, reads=("order_id", "customer_id", "sales", "discount"))
+    return reports.new_vs_returning(s.fct_customer_summary)
 
 
 NEW_VS_RETURNING_SQL = STAR_SQL + """
@@ -385,7 +393,8 @@ from g
 
 def recency_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per 30-day bucket of days since their last order."""
-    return reports.recency_distribution(build_star(spark, folder).fct_customer_summary, 30)
+    s = build_star(spark, folder, reads=("order_date", "customer_id"))
+    return reports.recency_distribution(s.fct_customer_summary, 30)
 
 
 RECENCY_DISTRIBUTION_SQL = STAR_SQL + """
@@ -400,7 +409,8 @@ group by 1, 2
 
 def order_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and their share per number of distinct orders."""
-    return reports.order_count_distribution(build_star(spark, folder).fct_customer_summary)
+    s = build_star(spark, folder, reads=("order_id", "customer_id"))
+    return reports.order_count_distribution(s.fct_customer_summary)
 
 
 ORDER_COUNT_DISTRIBUTION_SQL = STAR_SQL + """
@@ -412,7 +422,8 @@ from fct_customer_summary where customer_id is not null group by 1
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly retention per cohort of first-order month."""
-    return reports.customer_cohort_retention(build_star(spark, folder).fct_sales)
+    s = build_star(spark, folder, reads=("order_date", "customer_id"))
+    return reports.customer_cohort_retention(s.fct_sales)
 
 
 CUSTOMER_COHORT_RETENTION_SQL = STAR_SQL + """
@@ -438,7 +449,8 @@ from counted k join sizes s using (cohort_month)
 
 def monthly_new_customers(spark: SparkSession, folder: str) -> DataFrame:
     """New customers per first-order month, with their first-month revenue."""
-    return reports.monthly_new_customers(build_star(spark, folder).fct_sales)
+    s = build_star(spark, folder, reads=("order_date", "customer_id", "sales", "discount"))
+    return reports.monthly_new_customers(s.fct_sales)
 
 
 MONTHLY_NEW_CUSTOMERS_SQL = STAR_SQL + """
@@ -457,7 +469,8 @@ from firsts where month = first_month group by 1
 
 def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per customer decile, biggest buyers first."""
-    return reports.customer_revenue_concentration(build_star(spark, folder).fct_customer_summary)
+    s = build_star(spark, folder, reads=("customer_id", "sales", "discount"))
+    return reports.customer_revenue_concentration(s.fct_customer_summary)
 
 
 CUSTOMER_REVENUE_CONCENTRATION_SQL = STAR_SQL + """
@@ -484,18 +497,19 @@ from deciles
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buying customers per month (HyperLogLog++)."""
-    return reports.approx_distinct_customers_by_month(build_star(spark, folder).fct_sales)
+    s = build_star(spark, folder, reads=("order_date", "customer_id"))
+    return reports.approx_distinct_customers_by_month(s.fct_sales)
 
 
 def approx_customer_reach_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct orders and customers per country (HyperLogLog++)."""
-    s = build_star(spark, folder)
+    s = build_star(spark, folder, reads=("order_id", "customer_id", "region_code"))
     return reports.approx_customer_reach_by_country(s.fct_sales, s.dim_region)
 
 
 def approx_order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of order value per market."""
-    s = build_star(spark, folder)
+    s = build_star(spark, folder, reads=("order_id", "region_code", "sales", "discount"))
     return reports.approx_order_value_percentiles(s.fct_sales, s.dim_region)
 
 

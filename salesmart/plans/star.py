@@ -1,8 +1,8 @@
 """The star schema as lazy DataFrames over a folder of source tables.
 
 ``build_star`` composes staging, enrichment, the four dimensions and the two
-facts without running anything; each query then asks for what it needs and
-Catalyst prunes the rest (unused columns never leave the Parquet scan).
+facts without running anything. A query names the sales columns it reads, so
+that the removal of repeated rows scans and shuffles no others.
 ``materialize`` stores the enriched lines once and rebuilds the facts from
 the stored copy, so that the two models that read them do not recompute the
 dedup shuffle and joins.
@@ -10,7 +10,9 @@ dedup shuffle and joins.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +43,22 @@ class Star:
     fct_customer_summary: DataFrame
 
 
-def star_from_sources(sources: dict[str, DataFrame], as_of: str = RUN_DATE) -> Star:
-    """Compose every model from the four source DataFrames (lazily)."""
-    stg_sales = staging.stage_sales(sources["ecom_sales"])
+def star_from_sources(
+    sources: dict[str, DataFrame], as_of: str = RUN_DATE, reads: Collection[str] | None = None
+) -> Star:
+    """Compose every model from the four source DataFrames (lazily).
+
+    With ``reads``, sales lines carry only these source columns, and the facts
+    are built without the product and location joins, whose attributes they drop.
+    """
+    stg_sales = staging.stage_sales(sources["ecom_sales"], reads)
     stg_customer = staging.stage_customer(sources["ecom_customer"])
     stg_product = staging.stage_product(sources["ecom_product"])
     stg_region = staging.stage_region(sources["ecom_region"])
-    enriched = marts.enrich_sales(stg_sales, stg_product, stg_region)
+    if reads is None:
+        enriched = marts.enrich_sales(stg_sales, stg_product, stg_region)
+    else:
+        enriched = marts.with_measures(stg_sales.withColumnRenamed("segment", "customer_segment"))
     return _with_enriched(
         Star(
             sources=sources,
@@ -79,21 +90,24 @@ def _with_enriched(star: Star, enriched: DataFrame) -> Star:
     )
 
 
-def build_star(spark: SparkSession, folder: str, as_of: str = RUN_DATE) -> Star:
-    """Lazy star over the source tables stored in ``folder``."""
-    return star_from_sources(read_sources(spark, folder), as_of)
+def build_star(
+    spark: SparkSession, folder: str, as_of: str = RUN_DATE, reads: Collection[str] | None = None
+) -> Star:
+    """Lazy star over the source tables stored in ``folder``; ``reads`` as in ``star_from_sources``."""
+    return star_from_sources(read_sources(spark, folder), as_of, reads)
 
 
 def store_enriched(spark: SparkSession, enriched: DataFrame, path: str) -> DataFrame:
-    """Write the enriched lines once and return the stored copy.
+    """Write the enriched lines once, to a new folder under ``path``, and return the stored copy.
 
     Lines are range-partitioned on (order month, row_id) so that each file
     covers a narrow slice of months and keys; later scans skip row groups by
     their order_date and row_id statistics.
     """
     ordered = enriched.repartitionByRange(month_start("order_date"), "row_id")
-    ordered.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    target = f"{path}/{uuid4().hex}"
+    ordered.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def materialize(spark: SparkSession, star: Star, path: str | None = None) -> Star:

@@ -18,9 +18,6 @@ SESSION_CONF: dict[str, str] = {
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
-    # Tables are read from explicit lists of month folders; list them on the
-    # driver instead of launching a listing job for every read.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 

@@ -2,7 +2,7 @@
 
 Plain Parquet has no MERGE and cannot be overwritten while it is being read.
 A ``TableStore`` therefore never overwrites anything: every write goes to a
-new ``version=N`` folder, and a one-file append to the table's commit log
+folder of its own, and a one-file append to the table's commit log
 publishes it. Readers resolve the latest committed file set from the log, so
 they never see a half-written table, and a failed write leaves the previous
 version in place. A commit may replace the whole table or only some
@@ -14,12 +14,14 @@ is published atomically with the data.
 Layout under ``root``::
 
     _commits/                 one small Parquet file per commit
-    data/version=N/<part>=V/  the files written by commit N
+    data/write=ID/<part>=V/   the files of one write; a stopped one is never read
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,7 +129,7 @@ class TableStore:
 
     def _file_schema(self) -> StructType:
         fields = [f for f in self.schema.fields if f.name != self.partition_by]
-        fields.append(StructField("version", IntegerType()))
+        fields.append(StructField("write", StringType()))
         if self.partition_by:
             fields.append(self.schema[self.partition_by])
         return StructType(fields)
@@ -149,23 +151,23 @@ class TableStore:
         """Folder values of the current partitions (null shown as Spark's null folder name)."""
         return [p for p, _ in self._current_entries()]
 
-    def _write(self, df: DataFrame, version: int) -> dict[str, str]:
-        """Write ``df`` as commit ``version``; returns partition text -> folder written."""
-        target = f"{self._data_path}/version={version}"
-        writer = df.select(self.schema.fieldNames()).write.mode("errorifexists")
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        writer.parquet(target)
-        files = self.spark.read.schema(self.schema).parquet(target).inputFiles()
-        written: dict[str, str] = {}
-        for f in files:
-            folder = f.rsplit("/", 1)[0]
-            if self.partition_by:
-                value = folder.rsplit("/", 1)[1].split("=", 1)[1]
-                written[_unescape(value)] = folder
-            else:
-                written[""] = folder
-        return written
+    def _write(self, df: DataFrame) -> dict[str, str]:
+        """Write ``df`` to a new folder; returns partition text -> folder written.
+
+        Rows are range-partitioned first, so that a partition's rows lie in one
+        task or a few, and each partition gets few files.
+        """
+        target = f"{self._data_path}/write={uuid4().hex}"
+        rows = df.select(self.schema.fieldNames())
+        if not self.partition_by:
+            rows.write.parquet(target)
+            return {"": target}
+        others = [name for name in self.schema.fieldNames() if name != self.partition_by]
+        rows.repartitionByRange(self.partition_by, others[0]).write.partitionBy(self.partition_by).parquet(target)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(target)
+        store = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        folders = [f.getPath().getName() for f in store.listStatus(path) if f.isDirectory()]
+        return {_unescape(name.split("=", 1)[1]): f"{target}/{name}" for name in folders if "=" in name}
 
     def _publish(
         self, version: int, tag: str | None, replace_all: bool, entries: list[tuple], note: str | None = None
@@ -191,7 +193,7 @@ class TableStore:
     def replace(self, df: DataFrame, tag: str | None = None, note: str | None = None) -> int:
         """Publish ``df`` as the whole table; returns the new version."""
         version = self.version() + 1
-        written = self._write(df, version)
+        written = self._write(df)
         self._publish(version, tag, True, sorted(written.items(), key=lambda kv: kv[0]), note)
         return version
 
@@ -207,7 +209,7 @@ class TableStore:
             raise ValueError("table is not partitioned")
         version = self.version() + 1
         wanted = {_partition_text(p) for p in partitions}
-        written = self._write(df, version)
+        written = self._write(df)
         extra = set(written) - wanted
         if extra:
             raise ValueError(f"rows outside the listed partitions: {sorted(extra)[:5]}")
@@ -228,6 +230,4 @@ def _unescape(value: str) -> str:
     """Undo Spark's escaping of partition folder names (only '%xx' sequences)."""
     if "%" not in value:
         return value
-    from urllib.parse import unquote
-
     return unquote(value)
