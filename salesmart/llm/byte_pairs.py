@@ -24,7 +24,7 @@ from pyspark.sql.types import BinaryType
 
 from salesmart.llm.merging import PairMerger
 from salesmart.llm.pieces import PieceEncoder
-from salesmart.llm.texts import slices, with_fields
+from salesmart.llm.texts import ENCODED_BYTES, hand_over_few, slices, with_fields
 
 # Classes of characters: what a character is and, where it matters, what follows it.
 LETTER, NUMBER, SIGN, SHORT, LONG, BLANK, SPACE, INNER = range(8)
@@ -193,12 +193,13 @@ def encode(documents: DataFrame, ranks_file: str) -> DataFrame:
     A null or empty text has no ids. Repeated rows are encoded each for itself, and columns other than
     doc_id and text are ignored.
     """
+    hand_over_few(documents)
     ranks = Path(ranks_file).read_text(encoding="ascii")
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_pairs(ranks)
         sizes = encoder.lengths()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             encoded = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
             ids = [np.frombuffer(x, "<u4") for x in encoded]
             flat = np.concatenate(ids).astype(np.int32)

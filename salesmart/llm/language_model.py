@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.llm.texts import MULTIPLIER, mixed, slices, text_bytes, word_hashes, words
+from salesmart.llm.texts import MULTIPLIER, hand_over_few, mixed, slices, text_bytes, word_hashes, words
 from salesmart.sources.storage import new_run_dir
 
 START, END = np.uint64(1), np.uint64(2)
@@ -206,6 +206,7 @@ class LanguageModel:
 
 def train(texts: DataFrame) -> LanguageModel:
     """Count all whole texts of the column ``text``; null texts are empty, and repeated rows count again."""
+    hand_over_few(texts)
     folder = new_run_dir(texts.sparkSession, "language-model")
     texts = texts.select(F.col("text").cast("string"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -323,6 +324,7 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     training has. A null or empty text is just its end. Columns other than doc_id and text are ignored.
     """
 
+    hand_over_few(documents)
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             tokens, before, first = tokens_of(batch)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from salesmart.llm.texts import slices, text_bytes, with_fields
+from salesmart.llm.texts import hand_over_few, slices, text_bytes, with_fields
 
 PLACES = 4096
 TEXTS_AT_ONCE = 512
@@ -105,6 +105,7 @@ def learn(labelled: DataFrame, per_language: int = SAMPLED_TEXTS) -> LanguageTel
 
     Which texts these are depends on doc_id alone. Rows with a null text or lang are left out.
     """
+    hand_over_few(labelled)
     labelled = labelled.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string")).where("lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.where("text is not null").select("doc_id", "lang", F.row_number().over(order).alias("n"))
@@ -152,6 +153,7 @@ def tell_languages(documents: DataFrame, teller: LanguageTeller) -> DataFrame:
     Texts that are null or have no letter are ``und`` with a score of 0, as all are if nothing was learned. Earlier columns named
     lang_pred and score are replaced.
     """
+    hand_over_few(documents)
     rows = documents.drop("lang_pred", "score")
     names = np.array([*teller.names, UNKNOWN], object)
 

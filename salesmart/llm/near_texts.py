@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import LINKS, components, link_table, with_groups
-from salesmart.llm.texts import mixed, prefix_hashes, slices, span_hashes, text_bytes, word_hashes, words
+from salesmart.llm.texts import (
+    hand_over_few,
+    mixed,
+    prefix_hashes,
+    slices,
+    span_hashes,
+    text_bytes,
+    word_hashes,
+    words,
+)
 from salesmart.sources.storage import shared_dir
 
 MOST_HASHES = 64
@@ -109,6 +118,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, size: int = 5,
     words are one run. Null texts and texts without words link with nothing, nor do rows with a null
     doc_id. Columns other than doc_id and text are ignored.
     """
+    hand_over_few(documents)
     shared_dir(documents.sparkSession)
     bands, rows = bands_and_rows(threshold, recall)
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

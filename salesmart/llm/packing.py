@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from salesmart.llm.texts import slices, with_fields
+from salesmart.llm.texts import ENCODED_BYTES, hand_over_few, slices, with_fields
 from salesmart.llm.tokens import tokenizer
 from salesmart.sources.storage import shared_dir
 
@@ -32,12 +32,13 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
     A null or empty text is just the end id. Repeated rows are documents of their own. ``ids``
     are little-endian unsigned 32-bit integers; columns other than doc_id and text are ignored.
     """
+    hand_over_few(documents)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     end, step = end_id.to_bytes(4, "little"), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer(definition)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             rows = [
                 (doc, at // 4, len(ids[at : at + step]) // 4, len(ids) // 4, ids[at : at + step])
                 for doc, ids in zip(

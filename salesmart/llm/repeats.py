@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.texts import prefix_hashes, slices, span_hashes
+from salesmart.llm.texts import hand_over_few, prefix_hashes, slices, span_hashes
 from salesmart.sources.storage import shared_dir
 
 SHARD_UNITS = 1 << 20
@@ -74,6 +74,7 @@ def repeated_spans(documents: DataFrame, units: Units) -> DataFrame:
     A window repeats if the same units also start earlier: in a document with a smaller doc_id, or further up in the
     same one. ``documents`` has doc_id and text. Rows with a null doc_id take no part, and repeated rows count as one.
     """
+    hand_over_few(documents)
     shared_dir(documents.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

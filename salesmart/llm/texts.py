@@ -9,15 +9,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = (1 << 20) - 1
 """Bytes of text that are worked on at once; a longer text forms a slice of its own."""
+ENCODED_BYTES = (1 << 21) - 1
+"""The same for tokenisers, which work out each distinct word of a slice once."""
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 """Odd 64-bit constant (2^64 over the golden ratio) that spreads hash values."""
 
 
+BATCH_ROWS = 1000
+"""Rows that Spark hands to a Python worker at once. Texts are much longer than the values it reckons with."""
+
+
+def hand_over_few(rows: DataFrame) -> None:
+    """Have the session send at most BATCH_ROWS rows at once to Python workers, which bounds their memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(rows.sparkSession.conf.get(setting)) <= BATCH_ROWS:
+        rows.sparkSession.conf.set(setting, str(BATCH_ROWS))
+
+
 def with_fields(schema: StructType, **types: DataType) -> StructType:
     """The schema with more fields at its end."""
     return StructType([*schema.fields, *(StructField(name, kind) for name, kind in types.items())])
@@ -26,7 +41,8 @@ def with_fields(schema: StructType, **types: DataType) -> StructType:
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Split record batches so that the texts of ``column`` in each hold about ``size`` bytes."""
     for batch in batches:
-        _, bounds = text_bytes(batch.column(column))
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+        bounds = np.concatenate([[0], lengths.cumsum(dtype=np.int64)])
         row = 0
         while row < batch.num_rows:
             end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, side="right")) - 1)

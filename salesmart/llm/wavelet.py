@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.texts import slices
+from salesmart.llm.texts import ENCODED_BYTES, hand_over_few, slices
 from salesmart.llm.tokens import tokenizer
 
 SHARD_TOKENS = 4 << 20
@@ -148,6 +148,7 @@ def write_shards(
     there; a file left by a lost task is not on it. Null texts are just the end id; null doc_ids come first; repeated
     doc_ids lie side by side; no documents give no files. Columns other than doc_id and text are ignored.
     """
+    hand_over_few(documents)
     spark = documents.sparkSession
     definition, end = Path(tokenizer_file).read_text(encoding="utf-8"), np.uint32(end_id).tobytes()
 
@@ -171,7 +172,7 @@ def write_shards(
 
         store.create_dir(path, recursive=True)
         size = 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             encoded = encoder.encode(batch.column("text").to_pylist())
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
                 docs.append(doc)
