@@ -9,6 +9,7 @@ checks rather than fail the read.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -57,6 +58,15 @@ ECOM_SALES_DELTA = StructType(
     + list(ECOM_SALES.fields)
 )
 
+ECOM_SALES_LOG = StructType(
+    [
+        StructField("change_id", LongType()),
+        StructField("updated_at", TimestampType()),
+        StructField("is_deleted", BooleanType()),
+    ]
+    + list(ECOM_SALES.fields)
+)
+
 ECOM_CUSTOMER = StructType(
     [
         StructField("customer_id", StringType()),
@@ -103,7 +113,11 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
 }
 """The four tables of the daily full load."""
 
-ALL_SCHEMAS: dict[str, StructType] = {**SOURCE_SCHEMAS, "ecom_sales_delta": ECOM_SALES_DELTA}
+ALL_SCHEMAS: dict[str, StructType] = {
+    **SOURCE_SCHEMAS,
+    "ecom_sales_delta": ECOM_SALES_DELTA,
+    "ecom_sales_log": ECOM_SALES_LOG,
+}
 
 KEYS: dict[str, str] = {
     "ecom_sales": "row_id",

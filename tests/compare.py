@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-SOURCE_TABLES = ["ecom_sales", "ecom_sales_delta", "ecom_customer", "ecom_product", "ecom_region"]
+SOURCE_TABLES = ["ecom_sales", "ecom_sales_delta", "ecom_sales_log", "ecom_customer", "ecom_product", "ecom_region"]
 
 
 def data_dir(scale: str) -> str:
