@@ -68,7 +68,16 @@ def link_table(ids: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.
     Counts are rows of (id, null, count), links rows of (id, smaller id, 0). There are two rows an id at most, however
     many links there are. ``copies`` tells how many rows each id stands for.
     """
-    counts = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+    return brief_table(ids, linked_rows(copies, left, right), left, right)
+
+
+def linked_rows(copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many rows each place is linked to, where a place stands for ``copies`` rows."""
+    return np.bincount(left, copies[right], len(copies)) + np.bincount(right, copies[left], len(copies))
+
+
+def brief_table(ids: np.ndarray, counts: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """The rows of ``link_table`` from ready counts and any links that join the same places."""
     linked, order = np.flatnonzero(counts), np.argsort(ids)
     place = np.empty_like(order)
     place[order] = np.arange(len(ids))

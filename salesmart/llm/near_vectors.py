@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.components import LINKS, link_table, with_groups
+from salesmart.llm.components import LINKS, brief_table, forest, linked_rows, with_groups
 from salesmart.llm.vectors import directions, matrix, sampled_directions, with_vectors
 from salesmart.sources.storage import shared_dir
 
@@ -24,32 +24,53 @@ TILE_ROWS = 8192
 STRIP_ROWS = 512
 LEADING = 16
 """Dimensions that are added to a pair's product at once."""
+NUMBERS_AT_ONCE = 1 << 22
+"""Coordinates of candidate pairs that are held at once."""
 MARGIN = 1e-5
 """Allowed for rounding before the exact comparison."""
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray, turn: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of two sets of unit vectors whose product reaches the threshold, with ``turn`` leading to the PCA order."""
+def close_pairs(
+    a: np.ndarray, b: np.ndarray, turn: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of two sets of unit vectors whose product reaches the threshold, with ``turn`` leading to the PCA order.
+
+    They come in portions, since a large group of near copies has too many pairs to hold.
+    """
     turned = [(x @ turn).astype(np.float32) for x in (a, b)]
     rest = [np.sqrt(np.maximum((x * x)[:, ::-1].cumsum(1)[:, ::-1], 0)) for x in turned]  # from each dimension on
     rest = [np.append(x, np.zeros((len(x), 1), np.float32), 1) for x in rest]
-    found = []
+    at_once = max(1, NUMBERS_AT_ONCE // max(1, a.shape[1]))
     for top in range(0, len(a), STRIP_ROWS):
         strip = slice(top, top + STRIP_ROWS)
         product = turned[0][strip, :LEADING] @ turned[1][:, :LEADING].T
         end = min(LEADING, a.shape[1])
-        left, right = np.nonzero(product + rest[0][strip, end, None] * rest[1][:, end] >= threshold - MARGIN)
-        product = product[left, right]
-        left += top
-        while end < a.shape[1]:
-            dims = slice(end, end + LEADING)
-            product = product + np.einsum("ij,ij->i", turned[0][left, dims], turned[1][right, dims])
-            end = min(end + LEADING, a.shape[1])
-            near = product + rest[0][left, end] * rest[1][right, end] >= threshold - MARGIN
-            left, right, product = left[near], right[near], product[near]
-        exact = (a[left] * b[right]).sum(1) >= threshold
-        found.append((left[exact], right[exact]))
-    return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
+        rows, columns = np.nonzero(product + rest[0][strip, end, None] * rest[1][:, end] >= threshold - MARGIN)
+        for start in range(0, len(rows), at_once):
+            left, right = rows[start : start + at_once], columns[start : start + at_once]
+            yield _reaching(a, b, turned, rest, left + top, right, product[left, right], threshold)
+
+
+def _reaching(
+    a: np.ndarray,
+    b: np.ndarray,
+    turned: list[np.ndarray],
+    rest: list[np.ndarray],
+    left: np.ndarray,
+    right: np.ndarray,
+    product: np.ndarray,
+    threshold: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The candidate pairs that reach the threshold, given their products over the first dimensions."""
+    end = min(LEADING, a.shape[1])
+    while end < a.shape[1]:
+        dims = slice(end, end + LEADING)
+        product = product + np.einsum("ij,ij->i", turned[0][left, dims], turned[1][right, dims])
+        end = min(end + LEADING, a.shape[1])
+        near = product + rest[0][left, end] * rest[1][right, end] >= threshold - MARGIN
+        left, right, product = left[near], right[near], product[near]
+    exact = (a[left] * b[right]).sum(1) >= threshold
+    return left[exact], right[exact]
 
 
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -97,12 +118,16 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame
         own, a_tile = group["tile"].to_numpy(), group["tile_a"][0].as_py()
         ids, copies, unit = group["vec_id"].to_numpy(), group["copies"].to_numpy(), directions(matrix(group["vector"]))
         a, b = np.flatnonzero(own == a_tile), np.flatnonzero(own == group["tile_b"][0].as_py())
-        left, right = close_pairs(unit[a], unit[b], turn, threshold)
-        left, right = a[left], b[right]
-        if a_tile == group["tile_b"][0].as_py():
-            once = left < right
-            left, right = left[once], right[once]
-        return link_table(ids, copies, left, right)
+        counts, high, low = np.zeros(len(ids)), a[:0], a[:0]
+        for left, right in close_pairs(unit[a], unit[b], turn, threshold):
+            left, right = a[left], b[right]
+            if a_tile == group["tile_b"][0].as_py():
+                once = left < right
+                left, right = left[once], right[once]
+            if len(left):
+                counts += linked_rows(copies, left, right)
+                high, low = forest(np.concatenate([high, left]), np.concatenate([low, right]))
+        return brief_table(ids, counts, high, low)
 
     dealt = placed.mapInArrow(
         to_pairs, "vector array<double>, vec_id long, copies long, tile_a long, tile_b long, tile long"

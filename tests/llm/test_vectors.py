@@ -1,5 +1,7 @@
 """Vector search and near-duplicate vectors against all pairs. The vectors are made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -53,6 +55,18 @@ def test_near_vectors_are_all_linked(table, vectors, monkeypatch):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(1000, 1005))
 
 
+def test_many_near_copies_are_compared_in_little_memory():
+    draw = np.random.default_rng(6)
+    rows = 1 + draw.normal(size=(1500, 64)) * 0.05
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    tracemalloc.start()
+    pairs = sum(len(left) for left, _ in near_vectors.close_pairs(rows, rows, np.eye(64), 0.95))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs == (rows @ rows.T >= 0.95).sum() > 2_000_000
+    assert peak < 300 << 20
+
+
 def test_empty_tables(table):
     none = table.limit(0)
     assert nearest_vectors.nearest(none, none).count() == 0 and near_vectors.near_duplicates(none).count() == 0
