@@ -28,6 +28,8 @@ BITS = 16
 FIRST_RADIUS = 2
 LIKELY = 0.9
 """Chance to find a vector as near as the last one wanted, from which a search is wide enough."""
+LOOKUPS_A_ROW = 8
+"""Values looked up for each row of a block, from which comparing the whole block costs less."""
 ROUNDS = 10
 """Steps in which a rotation is fitted."""
 
@@ -79,8 +81,13 @@ class SubstringIndex:
         self._shift = np.arange(m)[:, None] << BITS
 
     def near(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """Rows with a substring that differs from the code's in ``radius`` bits at most."""
+        """Rows with a substring that differs from the code's in ``radius`` bits at most.
+
+        These are all rows if there are far fewer of them than values to look up.
+        """
         flips = self._flips[: sum(comb(BITS, n) for n in range(radius + 1))]
+        if len(flips) * len(code) > LOOKUPS_A_ROW * self._n:
+            return np.arange(self._n)
         cells = ((code[:, None] ^ flips) + self._shift).ravel()
         starts = self._starts[cells]
         sizes = self._starts[cells + 1] - starts
@@ -129,7 +136,6 @@ def nearest(queries: DataFrame, embeddings: DataFrame, k: int = 20) -> DataFrame
         F.pmod(own, F.lit(chunks)).cast("int").alias("chunk"),
     )
 
-    share = -(-k // first)  # about as many of the nearest lie in each block
     wide_enough = [enough(radius) for radius in range(BITS)] + [-1.0]
 
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
@@ -146,7 +152,8 @@ def nearest(queries: DataFrame, embeddings: DataFrame, k: int = 20) -> DataFrame
                     near = index.near(code, radius)
                     near = near[ids[near] != query]
                     score = rows[near] @ vector
-                    if len(near) >= share and np.partition(score, -share)[-share] >= wide_enough[radius] * reach:
+                    # All of the nearest may lie in this block.
+                    if len(near) >= k and np.partition(score, -k)[-k] >= wide_enough[radius] * reach:
                         break
                 if len(near) > k:
                     least = np.partition(score, -k)[-k]

@@ -43,6 +43,22 @@ def test_nearest_vectors_are_found(table, vectors):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_nearest_vectors_are_found_where_few_blocks_hold_them(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "BLOCK_ROWS", 1000)
+    draw = np.random.default_rng(8)
+    unit = draw.normal(size=(21_000, 64))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    unit[20_500:20_540] = unit[20_000:20_040] + draw.normal(size=(40, 64)) * 0.01  # one close copy of each query
+    rows = unit * np.where(np.arange(len(unit)) < 20_000, 1, 16)[:, None]
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    asked = range(20_000, 20_040)
+    found = nearest_vectors.nearest(table.where("vec_id between 20000 and 20039"), table).collect()
+    scores = rows[asked] @ rows.T
+    scores[np.arange(40), asked] = -np.inf
+    best = {(i, int(j)) for i, row in zip(asked, scores, strict=True) for j in np.argsort(-row)[:20]}
+    assert len(best & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(best)
+
+
 def test_near_vectors_are_all_linked(table, vectors, monkeypatch):
     monkeypatch.setattr(near_vectors, "TILE_ROWS", 60)
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
