@@ -133,13 +133,17 @@ def learn(labelled: DataFrame, per_language: int = SAMPLED_TEXTS) -> LanguageTel
     )
 
 
+def _lettered(part: pa.RecordBatch) -> np.ndarray:
+    """Which texts have a letter."""
+    return np.array([bool(text and LETTER.search(text)) for text in part.column("text").to_pylist()], bool)
+
+
 def _told(batches: Iterator[pa.RecordBatch], teller: LanguageTeller) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Parts of the batches, the number of each text's language, or -1, and how sure it is."""
     for batch in slices(batches, "text"):
         for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
             part = batch.slice(start, TEXTS_AT_ONCE)
-            texts = part.column("text").to_pylist()
-            known = np.array([bool(text and teller.names and LETTER.search(text)) for text in texts])
+            known = _lettered(part) & bool(teller.names)
             if known.any():
                 languages, sure = teller.tell(features(part.column("text")))
                 yield part, np.where(known, languages, -1), np.where(known, sure, 0)
@@ -166,10 +170,13 @@ def tell_languages(documents: DataFrame, teller: LanguageTeller) -> DataFrame:
 
 
 def in_known_languages(documents: DataFrame, teller: LanguageTeller) -> DataFrame:
-    """The documents whose text has a language, with all their columns; null texts and those without a letter go."""
+    """The documents whose text has a language, with all their columns; null texts and those without a letter go.
+
+    If nothing was learned, every text with a letter stays.
+    """
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, languages, _ in _told(batches, teller):
-            yield part.filter(pa.array(languages >= 0))
+            yield part.filter(pa.array(languages >= 0 if teller.names else _lettered(part)))
 
     return documents.mapInArrow(known, documents.schema)

@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from salesmart.llm import byte_pairs, language_model, languages, near_texts, packing, repeats, wavelet
 from salesmart.llm.repeated_bytes import remove_repeated_bytes
 from salesmart.llm.repeated_words import remove_repeated_words
@@ -213,6 +214,12 @@ def test_texts_without_letters_have_no_language(spark, texts):
     assert languages.in_known_languages(rows(spark, texts), teller).count() == len(texts) - 3
 
 
+def test_unlabelled_documents_stay(spark, texts):
+    documents = rows(spark, texts)
+    kept = corpus_pipeline.keep_languages(spark, documents, "").select("doc_id").collect()
+    assert {row.doc_id for row in kept} == {i for i, text in enumerate(texts) if any(c.isalpha() for c in text or "")}
+
+
 def test_empty_tables_and_null_ids(spark, tmp_path):
     ranks, definition = stored("byte_bpe_50k.tiktoken"), stored("byte_bpe_50k.json")
     steps = [
