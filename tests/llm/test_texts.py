@@ -190,6 +190,42 @@ def test_language_model_sums_to_one_and_counts_right(spark, monkeypatch):
         assert abs(row.base_score - base) < 1e-9
 
 
+def plain_chance(grams, context, word):
+    """Probability of a word by counts of n-grams of each length, the longest first."""
+    counts = grams[0]
+    seen = {gram: n for gram, n in counts.items() if gram[:-1] == context}
+    kinds = [sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)]
+    discounts = language_model._discounts(np.array(kinds))
+    off = lambda n: discounts[min(n, 3)]
+    if len(grams) == 1:
+        below = 1 / (len(counts) + 1)
+    else:
+        below = plain_chance(grams[1:], context[1:], word)
+    if not seen:
+        return below
+    n, total = seen.get((*context, word), 0), sum(seen.values())
+    return (n - off(n) + sum(map(off, seen.values())) * below) / total
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_tells_words_from_all_words_of_its_order(spark, order, monkeypatch):
+    monkeypatch.setattr(language_model, "BUCKET_CHARACTERS", 200)
+    draw = random.Random(9)
+    texts = [" ".join(draw.choices("abcdefgh", range(1, 9), k=draw.randint(0, 30))) for _ in range(60)]
+    split = [["START"] * (order - 1) + text.split() + ["END"] for text in texts]
+    grams = [Counter(tuple(text[i : i + order]) for text in split for i in range(len(text) - order + 1))]
+    while len(grams) < order:
+        shorter = Counter()
+        for gram, n in grams[-1].items():
+            shorter[gram[1:]] += n if gram[1] == "START" else 1
+        grams.append(shorter)
+    model = language_model.train(rows(spark, texts), order)
+    for row in language_model.score(rows(spark, texts[:20]), model).collect():
+        text = split[row.doc_id]
+        chances = [plain_chance(grams, tuple(text[i - order + 1 : i]), text[i]) for i in range(order - 1, len(text))]
+        assert abs(row.score - sum(map(log10, chances))) < 1e-6
+
+
 def test_language_model_beats_single_words_on_held_out_texts(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language_model.train(documents.where("doc_id % 5 <> 0"))
