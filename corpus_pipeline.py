@@ -21,9 +21,10 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates, once if its row is repeated."""
     others = near_texts.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    left = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return left.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -256,6 +256,13 @@ def test_unlabelled_documents_stay(spark, texts):
     assert {row.doc_id for row in kept} == {i for i, text in enumerate(texts) if any(c.isalpha() for c in text or "")}
 
 
+def test_repeated_rows_of_a_document_are_kept_once(spark):
+    documents = rows(spark, ["one text", "another text", "one text"])
+    documents = documents.union(documents).union(documents.withColumn("doc_id", F.lit(None).cast("long")))
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, documents, "").select("doc_id").collect()
+    assert Counter(row.doc_id for row in kept) == {0: 1, 1: 1, None: 3}
+
+
 def test_empty_tables_and_null_ids(spark, tmp_path):
     ranks, definition = stored("byte_bpe_50k.tiktoken"), stored("byte_bpe_50k.json")
     steps = [
