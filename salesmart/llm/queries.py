@@ -1,6 +1,6 @@
-"""Ready-made runs of this package's operations over the ``documents`` and ``embeddings`` tables.
+"""Ready-made runs of this package's operations over the ``documents``, ``embeddings`` and ``pages`` tables.
 
-Each takes (spark, folder of tables) and returns one row per document, vector, piece or match.
+Each takes (spark, folder of tables) and returns one row per document, vector, page, piece or match.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from salesmart.llm import (
     packing,
     wavelet,
 )
+from salesmart.llm.main_text import extract_main_text
 from salesmart.llm.repeated_bytes import remove_repeated_bytes
 from salesmart.llm.repeated_words import remove_repeated_words
 from salesmart.sources.storage import new_run_dir
@@ -104,3 +105,9 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
     teller = languages.learn(documents.where(~held_out))
     told = languages.tell_languages(documents.select("doc_id", "text"), teller)
     return told.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, comments and the like."""
+    pages = extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
