@@ -76,6 +76,11 @@ def stage_sales(raw: DataFrame, reads: Collection[str] | None = None) -> DataFra
         lines = distinct_sales(raw.select(*(f.name for f in raw.schema if f.name in kept))).select(
             *(F.col(f.name) if f.name in kept else F.lit(None).cast(f.dataType).alias(f.name) for f in raw.schema)
         )
+    return repair_codes(lines)
+
+
+def repair_codes(lines: DataFrame) -> DataFrame:
+    """Sales lines that hold no repeated rows, staged one by one."""
     return lines.select(
         "row_id",
         "order_id",

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from salesmart.plans.star import STAR_SQL, star_from_sources
 from salesmart.sources import loads
+from salesmart.sources.layers import LayeredTable
 from salesmart.sources.readers import read_sources, read_table
 from salesmart.sources.storage import new_run_dir
-from salesmart.sources.store import TableStore
 
 SNAPSHOT_EXTRACTED_ON = datetime.date(2026, 6, 30)
 
@@ -35,7 +35,7 @@ union all select 'ecom_region', count(*) from ecom_region
 """
 
 
-def _incremental(spark: SparkSession, folder: str) -> TableStore:
+def _incremental(spark: SparkSession, folder: str) -> LayeredTable:
     snapshot = read_table(spark, folder, "ecom_sales")
     delta = read_table(spark, folder, "ecom_sales_delta")
     runs = loads.delta_runs(snapshot, delta, SNAPSHOT_EXTRACTED_ON)

@@ -1,26 +1,26 @@
-"""Loading the raw tables: full replace, cursor-based incremental upsert, change history.
-
-The raw sales table is a month-partitioned ``TableStore`` carrying two extra
-columns: ``source_batch`` (0 for the snapshot, else the change batch that
-wrote the row's version) and ``order_month``. An upsert rewrites only the
-months it touches: the months of the incoming rows plus the months where
-their keys currently live, since a correction can move a line to another
-month. The newest ``source_batch`` wins whatever order batches arrive in, and
-every upsert is tagged so that a replayed batch changes nothing.
+"""Loading the raw tables: full replace, upserts by key, cursor-based incremental load, change history.
+
+A full load replaces each raw table. Changes go to a ``LayeredTable`` of
+sales lines instead, stored in slices of neighbouring row_ids: an upsert
+reads only the slices of its own keys and writes one small piece, with each
+changed line as it was and as it is. Tables derived from the lines are kept
+current from these pieces alone. The newest ``source_batch`` wins whatever
+order batches arrive in, and every upsert is tagged so that a replayed batch
+changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime
 import json
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from salesmart.functions.calendar import month_start
 from salesmart.operators.staging import distinct_sales
+from salesmart.sources.layers import FOLD_AFTER, LayeredTable, LayeredTotals
 from salesmart.sources.schemas import ECOM_SALES, SALES_COLUMNS, SOURCE_SCHEMAS
 from salesmart.sources.store import TableStore
 
@@ -93,126 +93,52 @@ def read_raw(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 
 # Upsert -------------------------------------------------------------------------
 
+LINES_PER_SLICE, SLICES = 10_000_000, 4096
+"""Neighbouring row_ids that lie in one slice, and after how many slices their numbers start again."""
 
-def newest_per_key(batch: DataFrame) -> DataFrame:
-    """One row per row_id: the highest source_batch (ties are copies; chosen deterministically)."""
-    cols = [c for c in RAW_SALES.fieldNames() if c not in ("row_id", "source_batch")]
-    best = batch.groupBy("row_id").agg(F.max(F.struct("source_batch", *cols)).alias("_v"))
-    return best.select("row_id", "_v.*").select(RAW_SALES.fieldNames())
+LINES = StructType([*ECOM_SALES.fields, StructField("source_batch", IntegerType()), StructField("slice", IntegerType())])
+"""Stored form of sales lines that take changes."""
 
+BEFORE = StructType([*ECOM_SALES.fields, StructField("source_batch", IntegerType())])
 
-@dataclass(frozen=True)
-class UpsertResult:
-    """What one upsert changed: the months rewritten and the winning incoming rows."""
 
-    months: list
-    winners: DataFrame
-    replaced: DataFrame
-    """The target versions that the winners replaced (row_id plus the old sales columns)."""
+def sales_lines(spark: SparkSession, root: str, fold_after: int = FOLD_AFTER) -> LayeredTable:
+    """The table of sales lines at ``root``. Its pieces tell what each changed line was ``before``, null for a new one."""
+    return LayeredTable(spark, root, LINES, ["row_id"], "slice", StructType().add("before", BEFORE), fold_after)
 
 
-def _changes_path(store: TableStore, tag: str) -> str:
-    safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in tag)
-    return f"{store.root}/_changes/{safe}"
-
-
-def key_hits(store: TableStore, keys: DataFrame) -> DataFrame:
-    """Current version (source batch, month) of every stored row_id that occurs in ``keys``.
-
-    Reads only row_id and source_batch from the files; the month is the
-    partition folder. This is the only part of an upsert that touches the
-    whole table.
-    """
-    return (
-        store.read()
-        .select("row_id", F.col("source_batch").alias("_cur_batch"), F.col("order_month").alias("_cur_month"))
-        .join(keys, "row_id", "left_semi")
-    )
-
+def stored_lines(df: DataFrame, source_batch: Column | int) -> DataFrame:
+    """One stored row per row_id: the one of the highest batch (ties are copies; chosen deterministically)."""
+    batch = F.lit(source_batch) if isinstance(source_batch, int) else source_batch
+    values = [name for name in SALES_COLUMNS if name != "row_id"]
+    newest = df.groupBy("row_id").agg(F.max(F.struct(batch.cast("int").alias("source_batch"), *values)).alias("row"))
+    part = F.pmod(F.floor(F.col("row_id") / LINES_PER_SLICE), F.lit(SLICES)).cast("int").alias("slice")
+    return newest.select("row_id", "row.*", part).select(LINES.names)
 
-def upsert(
-    store: TableStore, batch: DataFrame, tag: str, note: str | None = None, record_changes: bool = True
-) -> UpsertResult | None:
-    """Upsert stored-form rows on row_id; the newest source_batch wins; nothing is deleted.
 
-    1. The batch's keys are matched against the whole table reading only
-       row_id and source_batch (``key_hits``).
-    2. The versions being replaced are read from the touched months only.
-    3. With ``record_changes``, winners and replaced versions are appended to
-       the table's change feed under ``tag`` before the touched months are
-       rewritten, so that derived tables can be refreshed even after a
-       restart. Without it (nothing derives from the changes) the rewrite
-       uses the batch-sized match set directly.
+def upsert(lines: LayeredTable, arrived: DataFrame, tag: str, note: str | None = None) -> DataFrame:
+    """Upsert stored-form rows on row_id and return the piece that holds what changed.
 
-    A replay of an already committed tag changes nothing; it returns the
-    recorded changes, or None when none were recorded.
+    The newest source_batch wins and nothing is deleted. Only the slices that
+    hold keys of ``arrived`` are read. A tag that was committed before changes
+    nothing and returns the same piece again.
     """
-    if store.committed(tag):
-        return changes(store, tag) if record_changes else None
-    incoming = newest_per_key(batch)
-    keys = incoming.select("row_id")
-    # Batch-sized; kept for the uses below. If it is lost it is recomputed from
-    # the same, still current, table files, so it gives the same rows.
-    matched = incoming.join(key_hits(store, keys), "row_id", "left").where(
-        F.col("_cur_batch").isNull() | (F.col("source_batch") >= F.col("_cur_batch"))
-    ).persist()
-    touched = (
-        matched.select(F.col("order_month").alias("m"), F.lit(False).alias("old"))
-        .unionByName(
-            matched.where(F.col("_cur_batch").isNotNull()).select(
-                F.col("_cur_month").alias("m"), F.lit(True).alias("old")
-            )
-        )
-        .distinct()
-        .collect()
-    )
-    old_months = sorted({r["m"] for r in touched if r["old"]}, key=str)
-    months = sorted({r["m"] for r in touched}, key=str)
-    old = (
-        store.read(old_months)
-        .join(keys, "row_id", "left_semi")
-        .select("row_id", F.struct(*SALES_COLUMNS).alias("_old"))
-    )
-    feed = matched.join(old, "row_id", "left")
-    if record_changes:
-        feed.write.mode("append").parquet(_changes_path(store, tag))
-        result = changes(store, tag, months)
-    else:
-        result = UpsertResult(
-            months=months,
-            winners=feed.select(RAW_SALES.fieldNames()),
-            replaced=feed.where(F.col("_cur_batch").isNotNull()).select("row_id", "_old.*"),
+    if not lines.committed(tag):
+        arrived = arrived.persist()
+        before = lines.rows_of(arrived.select("row_id", "slice")).select(
+            F.col("row_id").alias("old_id"), F.struct(BEFORE.names).alias("before")
         )
-    if months:
-        keep = store.read(months).join(result.winners.select("row_id"), "row_id", "left_anti")
-        store.rewrite_partitions(keep.unionByName(result.winners), months, tag, note)
-    else:
-        store.rewrite_partitions(result.winners, [], tag, note)
-    matched.unpersist()
-    return result
+        changed = arrived.join(before, F.col("row_id") == F.col("old_id"), "left")
+        newer = F.col("before").isNull() | (F.col("source_batch") >= F.col("before.source_batch"))
+        lines.add(changed.where(newer), tag, note)
+        arrived.unpersist()
+    return lines.changes(tag)
 
 
-def changes(store: TableStore, tag: str, months: list | None = None) -> UpsertResult:
-    """The rows an upsert under ``tag`` wrote, the versions they replaced, and the months touched.
-
-    ``months`` may be passed when already known; otherwise it is read from the feed.
-    """
-    feed = (
-        store.spark.read.parquet(_changes_path(store, tag)).dropDuplicates(["row_id"])
-    )
-    winners = feed.select(RAW_SALES.fieldNames())
-    replaced = feed.where(F.col("_cur_batch").isNotNull()).select("row_id", "_old.*")
-    if months is not None:
-        return UpsertResult(months=months, winners=winners, replaced=replaced)
-    months_df = (
-        feed.select("order_month")
-        .unionByName(
-            feed.where(F.col("_cur_batch").isNotNull()).select(F.col("_cur_month").alias("order_month"))
-        )
-        .distinct()
-    )
-    months = [r[0] for r in months_df.collect()]
-    return UpsertResult(months=months, winners=winners, replaced=replaced)
+def signed_lines(changes: DataFrame) -> DataFrame:
+    """Every changed line as it was, with sign -1, and as it is, with sign 1."""
+    old = changes.where(F.col("before").isNotNull()).select(F.lit(-1).alias("sign"), "before.*")
+    return old.unionByName(changes.select(F.lit(1).alias("sign"), *BEFORE.names))
 
 
 # Incremental load ------------------------------------------------------------------
@@ -223,28 +149,18 @@ def extract_since(df: DataFrame, cursor_col: str, cursor: str) -> DataFrame:
     return df.where(F.col(cursor_col) >= F.to_date(F.lit(cursor)))
 
 
-def cursor_of(store: TableStore, extracted_on: datetime.date) -> str:
+def lines_by_day(spark: SparkSession, root: str) -> LayeredTotals:
+    """How many stored lines each order_date has: a row a day, however many lines there are."""
+    return LayeredTotals(spark, root, StructType().add("order_date", DateType()).add("lines", LongType()), ["order_date"])
+
+
+def cursor_of(days: LayeredTotals, extracted_on: datetime.date) -> str:
     """Latest order_date in the target not later than the extraction date, else the initial cursor.
 
-    Months are scanned newest first, starting at the extraction month; every
-    stored month holds at least one line, and all dates of an earlier month
-    lie before the extraction date, so the first month with an answer gives
-    it. Usually one month is read, and a mistyped future date can never push
-    the cursor past real data.
+    A mistyped future date can never push the cursor past real data.
     """
-    months = sorted(
-        (datetime.date.fromisoformat(p) for p in store.partitions() if p[:1].isdigit()), reverse=True
-    )
-    for month in (m for m in months if m <= extracted_on):
-        latest = (
-            store.read([month])
-            .where(F.col("order_date") <= F.lit(extracted_on))
-            .agg(F.max("order_date"))
-            .first()[0]
-        )
-        if latest is not None:
-            return latest.isoformat()
-    return INITIAL_CURSOR
+    latest = days.read().where(F.col("order_date") <= F.lit(extracted_on)).agg(F.max("order_date")).first()[0]
+    return latest.isoformat() if latest else INITIAL_CURSOR
 
 
 RUN_NOTE = "struct<extracted_on:date,cursor_date:date>"
@@ -255,28 +171,40 @@ def incremental_load(
     spark: SparkSession,
     runs: list[tuple[int, datetime.date, DataFrame]],
     target: str,
-) -> TableStore:
+) -> LayeredTable:
     """Apply cursor-based runs in order: take rows on or after the cursor, upsert them on row_id.
 
-    ``runs`` holds (run number, extraction date, rows). Each run's cursor is
-    published in the note of its commit, atomically with its rows; a run
-    already committed is skipped, so rerunning a run changes nothing.
+    ``runs`` holds (run number, extraction date, rows); the first run starts
+    the table. Each run's cursor is published in the note of its commit,
+    atomically with its rows; a run already committed is skipped, so rerunning
+    a run changes nothing. The counts of lines by day, from which the next cursor
+    comes, are brought up to date after each run, also if it stopped in between.
     """
-    store = raw_sales_store(spark, target)
+    lines, days = sales_lines(spark, target), lines_by_day(spark, f"{target}_days")
     for run, extracted_on, rows in runs:
         tag = f"run={run}"
-        if store.committed(tag):
-            continue
-        cursor = cursor_of(store, extracted_on)
-        taken = extract_since(rows, "order_date", cursor)
-        note = json.dumps({"extracted_on": extracted_on.isoformat(), "cursor_date": cursor})
-        upsert(store, as_raw_sales(taken.select(SALES_COLUMNS), run), tag, note, record_changes=False)
-    return store
-
-
-def run_cursors(store: TableStore) -> DataFrame:
+        if not lines.committed(tag):
+            cursor = cursor_of(days, extracted_on)
+            note = json.dumps({"extracted_on": extracted_on.isoformat(), "cursor_date": cursor})
+            taken = stored_lines(extract_since(rows, "order_date", cursor), run)
+            if lines.version():
+                upsert(lines, taken, tag, note)
+            else:
+                lines.start(taken, tag, note)
+        if not days.committed(tag):
+            if days.version():
+                counts = signed_lines(lines.changes(tag)).groupBy("order_date").agg(F.sum("sign").alias("lines"))
+                days.add(counts.where("lines != 0"), tag)
+            else:
+                days.start(lines.read().groupBy("order_date").agg(F.count("*").alias("lines")), tag)
+        for table in (lines, days):
+            table.fold_if_due()
+    return lines
+
+
+def run_cursors(lines: LayeredTable) -> DataFrame:
     """(run, extracted_on, cursor_date) of every committed incremental run, from the commit log."""
-    runs = store.commits().where(F.col("tag").startswith("run="))
+    runs = lines.commits().where(F.col("tag").startswith("run="))
     parsed = runs.select(
         F.substring_index("tag", "=", -1).cast("int").alias("run"),
         F.from_json("note", RUN_NOTE).alias("n"),

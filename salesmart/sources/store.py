@@ -13,12 +13,13 @@ is published atomically with the data.
 
 Layout under ``root``::
 
-    _commits/                 one small Parquet file per commit
+    _commits/                 one small JSON file per commit
     data/write=ID/<part>=V/   the files of one write; a stopped one is never read
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
@@ -78,15 +79,16 @@ class TableStore:
         return f"{self.root}/data"
 
     def _log(self) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
+        return self.spark.read.schema(LOG_SCHEMA).json(self._log_path)
+
+    def _files(self, path: str) -> tuple:
+        """The file system of a path, and the path in its terms."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
     def _has_log(self) -> bool:
-        try:
-            return bool(self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).inputFiles())
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return False
-            raise
+        files, path = self._files(self._log_path)
+        return files.exists(path)
 
     def _load_state(self) -> None:
         """Read the log once: latest folder per partition since the last full replace, and the version."""
@@ -122,6 +124,11 @@ class TableStore:
         self._load_state()
         return tag in self._tags
 
+    def tags(self) -> set[str]:
+        """The tags of all commits."""
+        self._load_state()
+        return self._tags
+
     def version(self) -> int:
         """Number of the latest commit (0 when nothing was committed)."""
         self._load_state()
@@ -164,9 +171,8 @@ class TableStore:
             return {"": target}
         others = [name for name in self.schema.fieldNames() if name != self.partition_by]
         rows.repartitionByRange(self.partition_by, others[0]).write.partitionBy(self.partition_by).parquet(target)
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(target)
-        store = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        folders = [f.getPath().getName() for f in store.listStatus(path) if f.isDirectory()]
+        files, path = self._files(target)
+        folders = [f.getPath().getName() for f in files.listStatus(path) if f.isDirectory()]
         return {_unescape(name.split("=", 1)[1]): f"{target}/{name}" for name in folders if "=" in name}
 
     def _publish(
@@ -175,9 +181,15 @@ class TableStore:
         rows = [(version, tag, replace_all, p, path, note) for p, path in entries]
         if not rows:
             rows = [(version, tag, replace_all, None, None, note)]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._log_path
-        )
+        text = "".join(json.dumps(dict(zip(LOG_SCHEMA.names, row, strict=True))) + "\n" for row in rows)
+        files, draft = self._files(f"{self._log_path}/.{uuid4().hex}")
+        out = files.create(draft)
+        out.write(text.encode())
+        out.close()
+        # Renaming publishes the file whole.
+        final = self._files(f"{self._log_path}/{version:08d}.json")[1]
+        if files.exists(final) or not files.rename(draft, final):
+            raise RuntimeError(f"version {version} of {self.root} was published by another writer")
         self._load_state()
         if replace_all:
             self._state = {}
@@ -217,6 +229,14 @@ class TableStore:
         self._publish(version, tag, False, entries, note)
         return version
 
+    def add_partition(self, df: DataFrame, value: str, tag: str | None = None, note: str | None = None) -> int:
+        """Publish ``df`` as one partition of a text column, in files of a good size."""
+        version = self.version() + 1
+        path = f"{self._data_path}/write={uuid4().hex}/{self.partition_by}={value}"
+        df.select([name for name in self.schema.names if name != self.partition_by]).hint("rebalance").write.parquet(path)
+        self._publish(version, tag, False, [(_partition_text(value), path)], note)
+        return version
+
     def commits(self) -> DataFrame:
         """One row per published commit: version, tag and the note stored with it."""
         if not self._has_log():

@@ -4,10 +4,12 @@ import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.plans import loading
 from salesmart.sources import loads
 from salesmart.sources.readers import read_sources, read_table
+from salesmart.sources.schemas import ECOM_SALES
 from tests.compare import assert_same_rows, data_dir
 
 SQL_JOBS = [
@@ -93,12 +95,27 @@ def test_rerunning_a_run_changes_nothing(spark, sf0001, tmp_path):
     assert sorted(map(tuple, store.read().collect())) == before
 
 
-def test_upsert_scans_only_keys_of_the_whole_table(spark, sf0001, tmp_path):
-    store = loads.raw_sales_store(spark, str(tmp_path / "raw"))
-    store.replace(loads.as_raw_sales(read_table(spark, sf0001, "ecom_sales").distinct(), 0))
-    keys = read_table(spark, sf0001, "ecom_sales_delta").select("row_id")
-    hits = loads.key_hits(store, keys)
-    plan = hits._jdf.queryExecution().executedPlan().toString()
-    scans = [line for line in plan.splitlines() if "ReadSchema" in line and "source_batch" in line]
-    assert scans and all("ReadSchema: struct<row_id:bigint,source_batch:int>" in line for line in scans)
-    assert hits.count() > 0
+def test_an_upsert_reads_only_the_slices_of_its_keys(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "LINES_PER_SLICE", 400)
+    lines = loads.sales_lines(spark, str(tmp_path / "raw"))
+    lines.start(loads.stored_lines(read_table(spark, sf0001, "ecom_sales"), 0), "snapshot")
+    assert len(lines.base.partitions()) >= 8
+    some = lines.read().where("row_id in (5, 17, 399, 401)").select(loads.SALES_COLUMNS).collect()
+    first = loads.stored_lines(spark.createDataFrame(some, ECOM_SALES), 1)
+    old = lines.rows_of(first.select("row_id", "slice"))
+    read = {file.split("/slice=")[1].split("/")[0] for file in old.inputFiles()}
+    assert read == {"0", "1"} and sorted(row.row_id for row in old.collect()) == [5, 17, 399, 401]
+    files = set(lines.read().inputFiles())
+    changes = loads.upsert(lines, first.withColumn("quantity", F.lit(77)), "one")
+    assert {row.before.quantity for row in changes.collect()} == {row.quantity for row in old.collect()}
+    assert len(set(lines.read().inputFiles()) - files) == 1 and lines.read().where("quantity = 77").count() >= 4
+
+
+def test_an_older_batch_that_arrives_late_changes_nothing(spark, sf0001, tmp_path):
+    lines = loads.sales_lines(spark, str(tmp_path / "raw"))
+    some = read_table(spark, sf0001, "ecom_sales").where("row_id <= 20")
+    lines.start(loads.stored_lines(some, 5), "snapshot")
+    late = some.withColumn("quantity", F.lit(99))
+    assert loads.upsert(lines, loads.stored_lines(late, 4), "late").count() == 0
+    assert loads.upsert(lines, loads.stored_lines(late, 6), "newer").count() == 20
+    assert [row.quantity for row in lines.read().collect()] == [99] * 20

@@ -4,10 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesmart.plans import checks, dashboards, streams
+from salesmart.plans.star import star_from_sources
 from salesmart.sources import loads
-from salesmart.sources.readers import read_table
+from salesmart.sources.layers import LayeredTotals
+from salesmart.sources.readers import read_sources, read_table
 from salesmart.sources.store import TableStore
 from salesmart.streaming import refresh
 from salesmart.streaming.changes import ChangeApplier, seed_raw_sales
@@ -41,27 +44,53 @@ def test_a_stopped_write_can_be_repeated(spark, tmp_path, monkeypatch):
     assert sorted(again.read().collect()) == [(1, "a"), (3, "b")]
 
 
-def test_the_fact_equals_a_rebuild_after_every_batch(spark, sf0001, tmp_path):
-    raw = loads.raw_sales_store(spark, f"{tmp_path}/raw")
-    seed_raw_sales(raw, read_table(spark, sf0001, "ecom_sales"))
-    product, region = (read_table(spark, sf0001, name) for name in ("ecom_product", "ecom_region"))
-    fact, refresh_fact = refresh.fct_sales_store(spark, f"{tmp_path}/fact", raw, product, region)
-    seen = []
+@pytest.mark.parametrize("fold_after", [2, 32])
+def test_derived_tables_equal_a_rebuild_after_every_batch(spark, odd, tmp_path, fold_after):
+    raw = loads.sales_lines(spark, f"{tmp_path}/raw", fold_after)
+    seed_raw_sales(raw, read_table(spark, odd, "ecom_sales"))
+    fact, refresh_fact = refresh.fct_sales_store(spark, f"{tmp_path}/fact", raw)
+    summary, refresh_summary = refresh.customer_summary_store(spark, f"{tmp_path}/summary", raw)
+    sources, seen = read_sources(spark, odd), []
 
-    def compare(result, tag):
-        refresh_fact(result, tag)
-        rebuilt = refresh.fct_rows(raw.read(), product, region)
-        assert fact.read().exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(fact.read()).isEmpty()
+    def same(left, right):
+        return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+
+    def compare(changes, tag):
+        refresh_summary(changes, tag)
+        star = star_from_sources({**sources, "ecom_sales": loads.sales_columns(raw.read())})
+        assert same(fact.read().drop("order_month"), star.fct_sales)
+        assert same(refresh.summary_fact(summary), star.fct_customer_summary)
         seen.append(tag)
 
-    changes = read_table(spark, sf0001, "ecom_sales_delta").where(F.col("batch_id") <= 3)
-    ChangeApplier(raw, [(fact, compare)])(changes, 0)
-    assert seen == ["e0b1", "e0b2", "e0b3"]
+    changes = read_table(spark, odd, "ecom_sales_delta").where(F.col("batch_id") <= 3)
+    # Half of one customer's lines move to another customer, and all those of a third one.
+    moved = read_table(spark, odd, "ecom_sales").where("row_id % 2 = 0 or customer_id > 'C00002'").withColumn("customer_id", F.lit("C1"))
+    moved = moved.where("row_id < 3000").withColumns({"batch_id": F.lit(4), "extracted_at": F.current_timestamp()})
+    ChangeApplier(raw, [(fact, refresh_fact), (summary, compare)])(changes.unionByName(moved), 0)
+    assert seen == ["e0b1", "e0b2", "e0b3", "e0b4"]
+    assert len(raw.pieces.partitions()) == (4 if fold_after > 4 else 0)
+
+
+def test_a_stopped_fold_counts_nothing_twice(spark, tmp_path, monkeypatch):
+    schema = StructType().add("day", "date").add("lines", "long")
+    rows = spark.sql("select date'2026-01-01' day, 2L lines union all select null, 1L")
+    totals = LayeredTotals(spark, str(tmp_path), schema, ["day"])
+    totals.start(rows, "first")
+    totals.add(spark.sql("select date'2026-01-01' day, 3L lines union all select null, -1L"), "second")
+    with monkeypatch.context() as patch:
+        patch.setattr(totals.pieces, "replace", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            totals.fold()
+    for table in (totals, LayeredTotals(spark, str(tmp_path), schema, ["day"])):
+        assert [row.lines for row in table.read().collect()] == [5]
+    totals.fold()
+    totals.add(spark.sql("select date'2026-01-01' day, 1L lines"), "third")
+    assert [row.lines for row in totals.read().collect()] == [6]
 
 
 def test_month_partitions_have_few_files(spark, sf001, tmp_path):
     raw = loads.raw_sales_store(spark, str(tmp_path))
-    seed_raw_sales(raw, read_table(spark, sf001, "ecom_sales"))
+    raw.replace(loads.as_raw_sales(read_table(spark, sf001, "ecom_sales").distinct(), 0))
     assert len(raw.read().inputFiles()) <= len(raw.partitions()) + 8
 
 
