@@ -172,11 +172,16 @@ def tell_languages(documents: DataFrame, teller: LanguageTeller) -> DataFrame:
 def in_known_languages(documents: DataFrame, teller: LanguageTeller) -> DataFrame:
     """The documents whose text has a language, with all their columns; null texts and those without a letter go.
 
-    If nothing was learned, every text with a letter stays.
+    A null ``lang`` becomes the language told. If nothing was learned, every text with a letter stays as it is.
     """
+    hand_over_few(documents)
+    names = np.array([*teller.names, None], object)
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, languages, _ in _told(batches, teller):
-            yield part.filter(pa.array(languages >= 0 if teller.names else _lettered(part)))
+            columns = dict(zip(part.schema.names, part.columns, strict=True))
+            if "lang" in columns:
+                columns["lang"] = pc.coalesce(columns["lang"], pa.array(names[languages], columns["lang"].type))
+            yield pa.RecordBatch.from_pydict(columns).filter(pa.array(languages >= 0 if teller.names else _lettered(part)))
 
     return documents.mapInArrow(known, documents.schema)

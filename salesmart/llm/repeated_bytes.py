@@ -92,6 +92,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 100) -> DataFrame:
     Texts are taken as UTF-8. Earlier is a smaller doc_id, or further up in the same document, and strings are judged on
     the texts as given. ``data`` has the bytes left, which may cut a character, and ``n_spans`` counts the runs removed. A null text is
     empty. Rows with a null doc_id stay whole, repeated rows do not count against each other, and other columns are dropped.
+    Different texts under one doc_id are documents of their own, after all others.
     """
     units = Units(window, max(1, window // 3), text_bytes, byte_codes, earlier_windows)
 

@@ -97,8 +97,8 @@ def remove_repeated_words(documents: DataFrame, window: int = 20) -> DataFrame:
     """Remove each word within ``window`` words that also start earlier; adds n_words and n_removed.
 
     Earlier is a smaller doc_id, or further up in the same document. Windows are judged on the texts as given. Texts
-    without repeated words are unchanged and null ones stay null. Rows with a null doc_id keep all their words, and repeated rows
-    do not count against each other. Other columns pass through, but earlier ones named n_words and n_removed are replaced.
+    without repeated words are unchanged and null ones stay null. Rows with a null doc_id keep all their words, repeated rows
+    do not count against each other, and different texts under one doc_id are documents of their own, after all others. Other columns pass through, but earlier ones named n_words and n_removed are replaced.
     """
     units = Units(window, max(1, window // 4), read_words, lambda hashes: hashes, earlier_windows)
     rows = documents.drop("n_words", "n_removed")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.texts import hand_over_few, prefix_hashes, slices, span_hashes
+from salesmart.llm.texts import as_given, hand_over_few, prefix_hashes, slices, span_hashes, told_apart
 from salesmart.sources.storage import shared_dir
 
 SHARD_UNITS = 1 << 20
@@ -172,10 +172,14 @@ def repeated_spans(documents: DataFrame, units: Units) -> DataFrame:
 
 
 def with_spans(documents: DataFrame, units: Units) -> DataFrame:
-    """All columns of every row, with ``_spans``: the runs of repeated windows, or null."""
+    """All columns of every row, with ``_spans``: the runs of repeated windows, or null.
+
+    Different texts under one doc_id count as different documents, which come after all others.
+    """
     documents = documents.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
-    spans = repeated_spans(documents, units).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("_spans"))
-    return documents.join(spans, "doc_id", "left").select(*documents.columns, "_spans")
+    texts = told_apart(documents)
+    spans = repeated_spans(texts, units).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("_spans"))
+    return as_given(texts.join(spans, "doc_id", "left")).select(*documents.columns, "_spans")
 
 
 def covered(spans: list[dict] | None, size: int, window: int) -> np.ndarray:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 SLICE_BYTES = (1 << 20) - 1
@@ -33,6 +34,29 @@ def hand_over_few(rows: DataFrame) -> None:
         rows.sparkSession.conf.set(setting, str(BATCH_ROWS))
 
 
+def told_apart(documents: DataFrame) -> DataFrame:
+    """The documents with one doc_id for each text.
+
+    Where texts differ under one doc_id, each gets a number of its own, which comes after all usual ones, and
+    ``_doc_id`` keeps the old one. ``as_given`` brings it back. Repeated rows of a text still share their number.
+    """
+    text = F.xxhash64("text")
+    shared = documents.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high"))
+    shared = shared.where("low != high").select("doc_id", F.lit(True).alias("_shared"))
+    if shared.isEmpty():
+        return documents
+    own = F.xxhash64("doc_id", "text").bitwiseAND((1 << 61) - 1) + (1 << 62)
+    marked = documents.join(shared, "doc_id", "left").withColumn("_doc_id", F.col("doc_id"))
+    return marked.withColumn("doc_id", F.when(F.col("_shared"), own).otherwise(F.col("doc_id"))).drop("_shared")
+
+
+def as_given(documents: DataFrame) -> DataFrame:
+    """Undo ``told_apart``."""
+    if "_doc_id" not in documents.columns:
+        return documents
+    return documents.withColumn("doc_id", F.col("_doc_id")).drop("_doc_id")
+
+
 def with_fields(schema: StructType, **types: DataType) -> StructType:
     """The schema with more fields at its end."""
     return StructType([*schema.fields, *(StructField(name, kind) for name, kind in types.items())])

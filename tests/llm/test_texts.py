@@ -281,3 +281,43 @@ def test_empty_tables_and_null_ids(spark, tmp_path):
         assert step(nulls).count() == 4
     text = remove_repeated_words(nulls).where("text is not null")
     assert {hashlib.md5(row.text.encode()).hexdigest() for row in text.collect()} == {hashlib.md5(b"some text").hexdigest()}
+
+
+def test_different_texts_under_one_id_keep_what_is_their_own(spark):
+    first, other = (" ".join(f"{word}{i}" for i in range(60)) for word in ("a", "b"))
+    documents = spark.createDataFrame([(0, first), (7, first), (7, other), (8, None)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, documents, "")
+    assert sorted(row.text or "" for row in kept.collect()) == ["", first, other]
+    left = remove_repeated_words(documents).collect()
+    assert sorted((row.doc_id, row.text, row.n_removed) for row in left if row.text is not None) == [(0, first, 0), (7, "", 60), (7, other, 0)]
+    left = {(row.doc_id, row.n_bytes, row.n_removed) for row in remove_repeated_bytes(documents).collect()}
+    assert left == {(0, len(first), 0), (7, len(first), len(first)), (7, len(other), 0), (8, 0, 0)}
+
+
+def test_the_pipeline_from_end_to_end(spark, tmp_path):
+    """Every stage has something to do, and the columns clash with those of results."""
+    own = [" ".join(f"w{i}x{n}" for i in range(100)) for n in range(6)]
+    passage = " ".join(f"same{i}" for i in range(40))
+    texts = [None, "", "123 456", own[0], own[0] + " more", own[1] + " " + passage, own[2] + " " + passage, own[3], passage]
+    folder = str(tmp_path)
+    table = [(i, text, None if i % 2 else "xx", len(text or ""), 5, i) for i, text in enumerate(texts)]
+    table += [(7, own[4], "xx", 5, 5, 9), table[7]]
+    schema = "doc_id long, text string, lang string, n_chars int, n_words int, offset int"
+    spark.createDataFrame(table, schema).write.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before = docs.columns
+        stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
+        assert docs.columns == before and docs.where("n_words != 5").isEmpty()
+        kept.append(Counter(row.doc_id for row in docs.collect()))
+    assert kept[0] == {3: 1, 4: 1, 5: 1, 6: 1, 7: 3, 8: 1} and docs.where("lang is null").isEmpty()
+    assert kept[1] == {3: 1, 5: 1, 6: 1, 7: 2, 8: 1}
+    assert kept[2] == {3: 1, 5: 1, 6: 1, 7: 2}
+    assert {row.text.strip() for row in docs.collect()} == {own[0], own[1] + " " + passage, own[2], own[3], own[4]}
+    packed = corpus_pipeline.run(spark, folder)
+    assert {row.doc_id for row in packed.collect()} == {3, 5, 6, 7}
+    empty = f"{folder}/empty"
+    spark.createDataFrame([], schema).write.parquet(f"{empty}/documents.parquet")
+    assert corpus_pipeline.run(spark, empty).count() == 0
