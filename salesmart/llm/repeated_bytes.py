@@ -18,6 +18,8 @@ from salesmart.llm.texts import byte_codes, slices, text_bytes
 
 FIRST_BYTES = 7
 """Bytes that are compared at once, at nine bits each: one value is left for a string's end."""
+BYTES_AT_ONCE = 1 << 20
+"""Bytes whose suffixes are sorted together, about."""
 
 
 def suffix_ranks(symbols: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -94,7 +96,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 100) -> DataFrame:
     empty. Rows with a null doc_id stay whole, repeated rows do not count against each other, and other columns are dropped.
     Different texts under one doc_id are documents of their own, after all others.
     """
-    units = Units(window, max(1, window // 3), text_bytes, byte_codes, earlier_windows)
+    units = Units(window, max(1, window // 3), text_bytes, byte_codes, earlier_windows, BYTES_AT_ONCE)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

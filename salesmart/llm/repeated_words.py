@@ -21,6 +21,9 @@ from pyspark.sql.types import LongType, StructType
 from salesmart.llm.repeats import Units, covered, with_spans
 from salesmart.llm.texts import slices, text_bytes, with_fields, word_hashes, words
 
+WORDS_AT_ONCE = 1 << 16
+"""Words of one automaton, about. Each takes some 400 bytes."""
+
 
 def earlier_windows(symbols: np.ndarray, bounds: np.ndarray, docs: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
     """Marks where a window starts that also starts earlier, in an automaton that grows document by document."""
@@ -100,7 +103,7 @@ def remove_repeated_words(documents: DataFrame, window: int = 20) -> DataFrame:
     without repeated words are unchanged and null ones stay null. Rows with a null doc_id keep all their words, repeated rows
     do not count against each other, and different texts under one doc_id are documents of their own, after all others. Other columns pass through, but earlier ones named n_words and n_removed are replaced.
     """
-    units = Units(window, max(1, window // 4), read_words, lambda hashes: hashes, earlier_windows)
+    units = Units(window, max(1, window // 4), read_words, lambda hashes: hashes, earlier_windows, WORDS_AT_ONCE)
     rows = documents.drop("n_words", "n_removed")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

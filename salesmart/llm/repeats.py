@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.texts import as_given, hand_over_few, prefix_hashes, slices, span_hashes, told_apart
 from salesmart.sources.storage import shared_dir
 
-SHARD_UNITS = 1 << 20
-"""Units that are compared at once; the segments of one anchor stay together."""
-LARGEST_GROUP = 20_000
+LARGEST_GROUP = 4_000
 """Different segments of one anchor beyond which its windows are compared by their hashes, wherever they lie."""
 PLACES = 28
 """Bits for a place within a slice of texts."""
@@ -34,7 +32,8 @@ class Units:
 
     ``read`` gives the units of all texts of a column end to end, and the bounds of each text among them. ``codes``
     turns units into 64-bit values. ``matches`` takes segments (units end to end, their bounds, documents and places)
-    and marks each place where a window starts that also starts earlier.
+    and marks each place where a window starts that also starts earlier. It gets about ``at_once`` units, which bounds its
+    memory; only the segments of one anchor stay together.
     """
 
     window: int
@@ -42,6 +41,7 @@ class Units:
     read: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     codes: Callable[[np.ndarray], np.ndarray]
     matches: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
+    at_once: int
 
 
 def segments(codes: np.ndarray, bounds: np.ndarray, units: Units) -> tuple[np.ndarray, ...]:
@@ -133,7 +133,7 @@ def repeated_spans(documents: DataFrame, units: Units) -> DataFrame:
                 continue
             held.append(batch)
             size += batch.column("units").nbytes
-            if size >= SHARD_UNITS * kind.itemsize:
+            if size >= units.at_once * kind.itemsize:
                 table = pa.Table.from_batches(held).combine_chunks()
                 anchors = table["anchor"].to_numpy()
                 whole = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on

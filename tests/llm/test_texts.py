@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from math import log10
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from salesmart.llm import byte_pairs, language_model, languages, near_texts, packing, repeats, wavelet
+from salesmart.llm import byte_pairs, language_model, languages, near_texts, packing, repeated_words, repeats, wavelet
 from salesmart.llm.repeated_bytes import remove_repeated_bytes
 from salesmart.llm.repeated_words import remove_repeated_words
 from salesmart.llm.tokens import tokenizer
@@ -321,3 +322,15 @@ def test_the_pipeline_from_end_to_end(spark, tmp_path):
     empty = f"{folder}/empty"
     spark.createDataFrame([], schema).write.parquet(f"{empty}/documents.parquet")
     assert corpus_pipeline.run(spark, empty).count() == 0
+
+
+def test_an_automaton_takes_little_memory():
+    draw = np.random.default_rng(3)
+    symbols = draw.integers(0, 5000, repeated_words.WORDS_AT_ONCE).astype(np.uint64)
+    bounds = np.arange(0, len(symbols) + 1, 32)
+    docs = np.arange(len(bounds) - 1)
+    tracemalloc.start()
+    repeated_words.earlier_windows(symbols, bounds, docs, docs * 0, 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
