@@ -143,7 +143,7 @@ def hard_negatives(
     shared_dir(embeddings.sparkSession)
     vectors = whole_vectors(embeddings, scale)
     anchors = vectors.where(asks)
-    blocks = max(int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-embeddings.count() // BLOCK_ROWS))
+    blocks = max(embeddings.sparkSession.sparkContext.defaultParallelism, -(-embeddings.count() // BLOCK_ROWS))
 
     def nearest_alike(score: np.ndarray, alike: np.ndarray, other: np.ndarray, asked: pa.RecordBatch):
         yield *best(score, alike, positives), 0
