@@ -257,6 +257,33 @@ def table_counts(table: str, df: DataFrame, as_of: str) -> DataFrame:
     )
 
 
+def failing_rows(table: str, df: DataFrame, tables: dict[str, DataFrame], as_of: str) -> DataFrame:
+    """The rows of a table that fail its declared checks: table, check, column, row_key and value, as text.
+
+    Rows that share their key and fail the same check show once, with the smallest value. A repeated key fails
+    ``unique`` once. ``tables`` holds the dimensions that the sales fact must find.
+    """
+    key = UNIQUE[table]
+    tests = [("not_null", column, F.col(column).isNull()) for column in NOT_NULL[table]]
+    if table == "fct_sales":
+        tests += [(rule, column, broken(as_of)) for rule, (column, broken) in RULES.items()]
+
+    def failure(check: str, column: str) -> list[Column]:
+        return [F.lit(check).alias("check"), F.lit(column).alias("column"), F.col(column).cast("string").alias("value")]
+
+    row_key = F.col(key).cast("string").alias("row_key")
+    failures = F.array_compact(F.array(*[F.when(broken, F.struct(*failure(check, column))) for check, column, broken in tests]))
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
+    parts = [df.select(row_key, F.inline(failures)), repeated.select(row_key, *failure("unique", key))]
+    if table == "fct_sales":
+        for column, dimension in RELATIONSHIPS.values():
+            ids = tables[dimension].select(F.col("id").alias("_id"))
+            orphaned = df.where(F.col(column).isNotNull()).join(ids, F.col(column) == F.col("_id"), "left_anti")
+            parts.append(orphaned.select(row_key, *failure("relationships", column)))
+    found = _union(parts).groupBy("check", "column", "row_key").agg(F.min("value").alias("value"))
+    return found.select(F.lit(table).alias("table"), "check", "column", "row_key", "value")
+
+
 def run_checks(tables: dict[str, DataFrame], as_of: str) -> DataFrame:
     """Evaluate all declared checks: table, check, column, severity, failures, passed."""
     parts = [table_counts(t, tables[t], as_of) for t in UNIQUE]

@@ -13,6 +13,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators import marts
+from salesmart.plans.models import store_table
 from salesmart.plans.star import STAR_SQL, star_from_sources
 from salesmart.sources import loads
 from salesmart.sources.layers import LayeredTable
@@ -133,20 +135,29 @@ where p_batch is not null
 
 
 def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts compared across the load and the model steps (five pairs)."""
-    sources = read_sources(spark, folder)
-    raw_dir = new_run_dir(spark, "raw")
-    loads.full_load(spark, sources, raw_dir)
-    raw = loads.read_raw(spark, raw_dir)
+    """Row counts compared across the load and the model steps (five pairs), as the tables were stored."""
+    sources, target = read_sources(spark, folder), new_run_dir(spark, "reconciled")
+    loads.full_load(spark, sources, f"{target}/raw")
+    return stored_counts(spark, sources, loads.read_raw(spark, f"{target}/raw"), target)
+
+
+def stored_counts(spark: SparkSession, sources: dict[str, DataFrame], raw: dict[str, DataFrame], target: str) -> DataFrame:
+    """Store the models over the ``raw`` tables under ``target``, each from the stored one before it, and compare row counts."""
     star = star_from_sources(raw)
-    pairs = [
-        ("source_to_raw", sources["ecom_sales"], raw["ecom_sales"]),
-        ("staged_to_enriched", star.stg_sales, star.sales_enriched),
-        ("enriched_to_fact", star.sales_enriched, star.fct_sales),
-        ("customers_to_dim", sources["ecom_customer"], star.dim_customer),
-        ("summary_to_fact", star.customer_order_summary, star.fct_customer_summary),
-    ]
-    return reconcile(pairs)
+    enriched = store_table(spark, star.sales_enriched, f"{target}/sales_enriched")
+    summary = store_table(spark, marts.customer_order_summary(enriched), f"{target}/customer_order_summary")
+    fact = store_table(spark, marts.fct_sales(enriched), f"{target}/fct_sales")
+    customers = store_table(spark, star.dim_customer, f"{target}/dim_customer")
+    customer_facts = store_table(spark, marts.fct_customer_summary(summary), f"{target}/fct_customer_summary")
+    return reconcile(
+        [
+            ("source_to_raw", sources["ecom_sales"], raw["ecom_sales"]),
+            ("staged_to_enriched", star.stg_sales, enriched),
+            ("enriched_to_fact", enriched, fact),
+            ("customers_to_dim", sources["ecom_customer"], customers),
+            ("summary_to_fact", summary, customer_facts),
+        ]
+    )
 
 
 def reconcile(pairs: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:

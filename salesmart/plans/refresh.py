@@ -10,17 +10,19 @@ stopping anything. The report has one row per raw table and model.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from salesmart import RUN_DATE
 from salesmart.operators import marts, quality, staging
 from salesmart.plans.models import expose_view, store_fct_sales, store_table
-from salesmart.plans.star import store_enriched
+from salesmart.plans.star import STAR_SQL, store_enriched
 from salesmart.sources import loads
 from salesmart.sources.readers import read_sources
 from salesmart.sources.storage import new_run_dir
+from salesmart.sources.store import TableStore
 
 REPORT = StructType(
     [
@@ -32,9 +34,13 @@ REPORT = StructType(
         StructField("checks", LongType()),
         StructField("failed_checks", LongType()),
         StructField("warned_checks", LongType()),
+        StructField("failed", ArrayType(StringType())),
+        StructField("warned", ArrayType(StringType())),
     ]
 )
 
+FAILED_ROWS = StructType([StructField(name, StringType()) for name in ("table", "check", "column", "row_key", "value")])
+
 MODELS: list[tuple[str, str, list[str]]] = [
     ("stg_customer", "view", ["ecom_customer"]),
     ("stg_product", "view", ["ecom_product"]),
@@ -52,31 +58,23 @@ MODELS: list[tuple[str, str, list[str]]] = [
 """The twelve models in dependency order: name, materialization, inputs."""
 
 
-def _check_table(name: str, df: DataFrame, tables: dict[str, DataFrame], as_of: str) -> tuple[int, int, int]:
-    """(checks, failed, warned) for the declared checks of one table; views have none."""
+def _check_table(
+    spark: SparkSession, name: str, df: DataFrame, tables: dict[str, DataFrame], warehouse: str, as_of: str
+) -> tuple[int, list[str], list[str]]:
+    """Store the rows of a table that fail its checks; how many checks it has, and which failed or only warned.
+
+    Views have no checks.
+    """
     if name not in quality.UNIQUE:
-        return 0, 0, 0
-    counts = quality.table_counts(name, df, as_of)
-    if name == "fct_sales":
-        for relation, (key, dim_name) in quality.RELATIONSHIPS.items():
-            ids = tables[dim_name].select(F.col("id").alias("_id"))
-            missing = (
-                df.where(F.col(key).isNotNull())
-                .join(ids, F.col(key) == F.col("_id"), "left_anti")
-                .agg(F.count(F.lit(1)).alias("failures"))
-            )
-            counts = counts.unionByName(
-                missing.select(
-                    F.lit(name).alias("table"),
-                    F.lit(f"relationship_{relation}").alias("check"),
-                    F.lit(key).alias("column"),
-                    "failures",
-                )
-            )
-    rows = counts.collect()
-    failed = sum(1 for r in rows if r["failures"] > 0 and r["check"] not in quality.WARN_ONLY)
-    warned = sum(1 for r in rows if r["failures"] > 0 and r["check"] in quality.WARN_ONLY)
-    return len(rows), failed, warned
+        return 0, [], []
+    failing = store_table(spark, quality.failing_rows(name, df, tables, as_of), f"{warehouse}/failed_rows/{name}")
+    failed = sorted(failing.select("check", "column").distinct().collect())
+    checks = sum(check.table == name for check in quality.declared_checks())
+    return (
+        checks,
+        [f"{check} {column}" for check, column in failed if check not in quality.WARN_ONLY],
+        [f"{check} {column}" for check, column in failed if check in quality.WARN_ONLY],
+    )
 
 
 def refresh(
@@ -86,7 +84,11 @@ def refresh(
     as_of: str = RUN_DATE,
     stop_on_error: bool = True,
 ) -> DataFrame:
-    """Run the daily job into ``warehouse``; returns the per-table report."""
+    """Run the daily job into ``warehouse``; returns the per-table report.
+
+    The report counts the rows stored per table and names the checks that failed, as check and column. The rows that
+    failed them are stored too; ``failed_rows`` reads them.
+    """
     report: list[tuple] = []
     loads.full_load(spark, sources, f"{warehouse}/raw").collect()
     tables: dict[str, DataFrame] = dict(loads.read_raw(spark, f"{warehouse}/raw"))
@@ -94,9 +96,9 @@ def refresh(
     step = 0
     for name in quality.RAW_KEYS:
         step += 1
-        checks, failed, warned = _check_table(name, tables[name], tables, as_of)
-        ok[name] = failed == 0 or not stop_on_error
-        report.append((step, name, "raw", "loaded", tables[name].count(), checks, failed, warned))
+        checks, failed, warned = _check_table(spark, name, tables[name], tables, warehouse, as_of)
+        ok[name] = not failed or not stop_on_error
+        report.append((step, name, "raw", "loaded", tables[name].count(), checks, len(failed), len(warned), failed, warned))
 
     builders = {
         "stg_customer": lambda: expose_view(staging.stage_customer(tables["ecom_customer"]), "stg_customer"),
@@ -130,15 +132,21 @@ def refresh(
         step += 1
         if not all(ok.get(i, False) for i in inputs):
             ok[name] = False
-            report.append((step, name, kind, "skipped", None, None, None, None))
+            report.append((step, name, kind, "skipped", None, None, None, None, None, None))
             continue
         tables[name] = builders[name]()
-        checks, failed, warned = _check_table(name, tables[name], tables, as_of)
-        ok[name] = failed == 0 or not stop_on_error
-        report.append((step, name, kind, "built", tables[name].count(), checks, failed, warned))
+        checks, failed, warned = _check_table(spark, name, tables[name], tables, warehouse, as_of)
+        ok[name] = not failed or not stop_on_error
+        report.append((step, name, kind, "built", tables[name].count(), checks, len(failed), len(warned), failed, warned))
     return spark.createDataFrame(report, REPORT)
 
 
+def failed_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every row that failed a check in the last daily job: table, check, column, row_key and value."""
+    stores = [TableStore(spark, f"{warehouse}/failed_rows/{name}", FAILED_ROWS) for name in quality.UNIQUE]
+    return reduce(DataFrame.unionByName, [store.read() for store in stores if store.exists()])
+
+
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily job over the source tables into a fresh warehouse folder.
 
@@ -146,3 +154,44 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     so that one run shows the state of every model over dirty sources.
     """
     return refresh(spark, read_sources(spark, folder), new_run_dir(spark, "warehouse"), stop_on_error=False)
+
+
+def failed_rows_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily job, and list each stored row that fails a declared check, to tell faults in data from faults in code."""
+    warehouse = new_run_dir(spark, "warehouse")
+    refresh(spark, read_sources(spark, folder), warehouse, stop_on_error=False)
+    return failed_rows(spark, warehouse)
+
+
+def _register_sql() -> str:
+    rules = {
+        "quantity_positive": "quantity <= 0",
+        "discount_range": "discount not between 0 and 1",
+        "net_not_above_gross": "net_sales > sales",
+        "margin_range": "abs(profit_margin) > 1",
+        "not_future": f"order_date > date '{RUN_DATE}'",
+    }
+    failing = [(table, "not_null", column, f"{column} is null") for table, columns in quality.NOT_NULL.items() for column in columns]
+    failing += [
+        (table, "unique", key, f"{key} in (select {key} from {table} group by 1 having count(*) > 1)")
+        for table, key in quality.UNIQUE.items()
+    ]
+    failing += [
+        ("fct_sales", "relationships", key, f"{key} not in (select id from {dimension} where id is not null)")
+        for key, dimension in quality.RELATIONSHIPS.values()
+    ]
+    failing += [("fct_sales", rule, quality.RULES[rule][0], broken) for rule, broken in rules.items()]
+    rows = "\nunion all\n".join(
+        f"select '{table}' as \"table\", '{check}' as \"check\", '{column}' as \"column\", "
+        f"cast({quality.UNIQUE[table]} as varchar) as row_key, cast({column} as varchar) as value from {table} where {broken}"
+        for table, check, column, broken in failing
+    ).replace("from ecom_sales ", "from (select distinct * from ecom_sales) ")
+    return STAR_SQL + f"""
+, failing as (
+{rows}
+)
+select "table", "check", "column", row_key, min(value) as value from failing group by all
+"""
+
+
+FAILED_ROWS_REGISTER_SQL = _register_sql()
