@@ -1,4 +1,4 @@
-"""Deeper analyses of the star: yearly customer summaries, segment mix, baskets, filters, code repair.
+"""Deeper analyses of the star: yearly customer summaries, segment mix, baskets, filters, code repair, repeat orders, discounts.
 
 Each first reduces the sales lines to the grain that the question needs (orders,
 order and product, code), so that windows and joins only see that smaller table.
@@ -6,11 +6,14 @@ order and product, code), so that windows and joins only see that smaller table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import measures as m
 from salesmart.operators import staging
+from salesmart.operators.quality import RULES
 from salesmart.operators.reports import REVENUE_TYPE, profit, revenue, share, with_dim
 
 PROFIT_TYPE = "decimal(20,2)"
@@ -198,3 +201,53 @@ def code_repair_impact(raw_sales: DataFrame, dim_product: DataFrame, dim_region:
         )
 
     return matched.agg(F.array(row("ecom_region"), row("ecom_product")).alias("_rows")).select(F.inline("_rows"))
+
+
+def time_to_second_order(fct_sales: DataFrame, as_of: str) -> DataFrame:
+    """Share of customers who have ordered again within so many days of their first order.
+
+    Customers with one order count as at risk until ``as_of`` only, so that new customers do not pass for lost ones
+    (the Kaplan-Meier estimate). Lines without customer, order or date, and later ones than ``as_of``, are left out.
+    """
+    end = F.to_date(F.lit(as_of))
+    lines = fct_sales.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull() & (F.col("order_date") <= end))
+    orders = lines.groupBy("customer_id", "order_id").agg(F.min("order_date").alias("day"))
+    by_date = Window.partitionBy("customer_id").orderBy("day", "order_id")
+    first_two = orders.withColumn("place", F.row_number().over(by_date)).where("place <= 2")
+    again = F.count(F.lit(1)) == 2
+    waits = first_two.groupBy("customer_id").agg(
+        F.date_diff(F.when(again, F.max("day")).otherwise(end), F.min("day")).alias("days"), again.alias("again")
+    )
+    per_day = waits.groupBy("days").agg(F.count(F.lit(1)).alias("customers"), F.count_if("again").alias("reordered"))
+    # From here on there is one row per number of days.
+    left = F.sum("customers").over(Window.orderBy(F.desc("days"))).alias("at_risk")
+    steps = per_day.select("days", left, "reordered").where("reordered > 0")
+    stayed = F.product(1 - F.col("reordered") / F.col("at_risk")).over(Window.orderBy("days"))
+    return steps.withColumn("repeat_share", 1 - stayed)
+
+
+def discount_effect_by_category(fct_sales: DataFrame, dim_product: DataFrame, as_of: str) -> DataFrame:
+    """How margin and units move with the discount, per category, each product compared only with itself.
+
+    The slopes come from within-product covariances, so dear and cheap products do not mix. Lines that
+    fail a rule, or lack product, quantity or margin, are left out; no discount counts as 0.
+    """
+    fails = [F.coalesce(broken(as_of), F.lit(False)) for _, broken in RULES.values()]
+    lines = fct_sales.dropna(subset=["product_id", "quantity", "profit_margin"]).where(~reduce(Column.__or__, fails))
+    discount = F.coalesce("discount", F.lit(0)).cast("double")
+    n = F.count(F.lit(1))
+    products = lines.groupBy("product_id").agg(
+        n.alias("lines"),
+        (n * F.var_pop(discount)).alias("spread"),
+        (n * F.covar_pop(discount, F.col("profit_margin").cast("double"))).alias("margin"),
+        (n * F.covar_pop(discount, F.col("quantity").cast("double"))).alias("units"),
+        (F.min(discount) < F.max(discount)).alias("varied"),
+    )
+    categories = dim_product.select(F.col("id").alias("product_id"), "category")
+    varied = [F.sum(F.when(F.col("varied"), F.col(name))) for name in ("spread", "margin", "units")]
+    return products.join(categories, "product_id", "left").groupBy("category").agg(
+        F.sum("lines").alias("lines"),
+        F.count_distinct("product_id").alias("products"),
+        (varied[1] / varied[0]).alias("margin_slope"),
+        (varied[2] / varied[0]).alias("units_slope"),
+    )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart import RUN_DATE
 from salesmart.operators import analyses, restatements
 from salesmart.plans.star import STAR_SQL, build_star
 from salesmart.sources.readers import read_table
@@ -215,3 +216,55 @@ select m.day, m.month, cast(sum(m.added) as decimal(34,4)) as added, cast(sum(m.
 from moves m left join closings c on m.day = c.day and m.month is not distinct from c.month
 group by m.day, m.month
 """
+
+
+def time_to_second_order(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon customers order again, with recent buyers counted only for as long as they were observed."""
+    s = build_star(spark, folder, reads=("customer_id", "order_id", "order_date"))
+    return analyses.time_to_second_order(s.fct_sales, RUN_DATE)
+
+
+TIME_TO_SECOND_ORDER_SQL = STAR_SQL + f"""
+, orders as (
+    select customer_id, order_id, min(order_date) as day from fct_sales
+    where customer_id is not null and order_id is not null and order_date <= date '{RUN_DATE}' group by all
+),
+waits as (
+    select customer_id, count(*) > 1 as again,
+           case when count(*) > 1 then list_sort(list(day))[2] else date '{RUN_DATE}' end - min(day) as days
+    from orders group by 1
+),
+steps as (
+    select days, (select count(*) from waits o where o.days >= w.days) as at_risk, count(*) as reordered
+    from waits w where again group by days
+)
+select cast(days as int) as days, at_risk, reordered,
+       1 - product(1 - reordered / at_risk) over (order by days) as repeat_share
+from steps
+"""
+
+
+def discount_effect_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether discounts eat the profit: the change of margin and units with the discount, per category."""
+    s = build_star(spark, folder, reads=("product_code", "order_date", "quantity", "sales", "discount", "profit"))
+    return analyses.discount_effect_by_category(s.fct_sales, s.dim_product, RUN_DATE)
+
+
+DISCOUNT_EFFECT_BY_CATEGORY_SQL = STAR_SQL + f"""
+, lines as (
+    select product_id, cast(coalesce(discount, 0) as double) as x, cast(profit_margin as double) as m, cast(quantity as double) as q
+    from fct_sales
+    where product_id is not null and quantity > 0 and profit_margin between -1 and 1
+      and coalesce(discount, 0) between 0 and 1 and coalesce(net_sales <= sales, true)
+      and coalesce(order_date <= date '{RUN_DATE}', true)
+),
+apart as (
+    select product_id, x - avg(x) over p as dx, m - avg(m) over p as dm, q - avg(q) over p as dq,
+           min(x) over p < max(x) over p as varied
+    from lines window p as (partition by product_id)
+)
+select category, count(*) as lines, count(distinct product_id) as products,
+       sum(dx * dm) filter (where varied) / sum(dx * dx) filter (where varied) as margin_slope,
+       sum(dx * dq) filter (where varied) / sum(dx * dx) filter (where varied) as units_slope
+from apart left join dim_product on id = product_id group by 1
+"""

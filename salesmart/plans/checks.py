@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import RUN_DATE
-from salesmart.operators import quality
+from salesmart.operators import links, quality
+from salesmart.operators.staging import distinct_sales
 from salesmart.plans.star import STAR_SQL, Star, build_star
 from salesmart.sources.readers import read_sources
 
@@ -245,3 +246,41 @@ def _profile_sql() -> str:
 
 
 SOURCE_PROFILE_SQL = _profile_sql()
+
+
+def source_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Which source columns refer to which keys of other tables, and how many of their rows find one."""
+    sources = read_sources(spark, folder)
+    return links.links({**sources, "ecom_sales": distinct_sales(sources["ecom_sales"])})
+
+
+def _links_sql() -> str:
+    from salesmart.sources.schemas import SOURCE_SCHEMAS
+
+    cells = "\nunion all\n".join(
+        f"select '{table}' as \"table\", '{field.name}' as \"column\", '{field.dataType.simpleString()}' as type, "
+        f"cast({field.name} as varchar) as value from (select {'distinct' if table == 'ecom_sales' else ''} * from {table})"
+        for table, schema in SOURCE_SCHEMAS.items()
+        for field in schema
+    )
+    return f"""
+with cells as (
+{cells}
+),
+keys as (
+    select "table" as key_table, "column" as key_column, type from cells
+    group by all having count(*) = count(value) and count(*) = count(distinct value)
+),
+key_values as (
+    select k.*, value from keys k join cells c on c."table" = key_table and c."column" = key_column
+)
+select c."table", c."column", k.key_table, k.key_column, count(c.value) as rows, count(v.value) as matched_rows,
+       count(distinct c.value) as distinct_values, count(distinct v.value) as matched_values,
+       count(v.value) / count(c.value) as match_share
+from cells c join keys k on k.type = c.type and k.key_table != c."table"
+left join key_values v on v.key_table = k.key_table and v.key_column = k.key_column and v.value = c.value
+group by all having count(v.value) > 0
+"""
+
+
+SOURCE_LINKS_SQL = _links_sql()

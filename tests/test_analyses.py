@@ -5,6 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.operators import analyses
 from salesmart.plans import analyses as a
 from salesmart.sources.readers import read_table
 from salesmart.streaming.change_log import ChangeLogMerger
@@ -18,6 +19,8 @@ JOBS = [
     (a.code_repair_impact, a.CODE_REPAIR_IMPACT_SQL),
     (a.change_log_merge, a.CHANGE_LOG_MERGE_SQL),
     (a.revenue_restatements, a.REVENUE_RESTATEMENTS_SQL),
+    (a.time_to_second_order, a.TIME_TO_SECOND_ORDER_SQL),
+    (a.discount_effect_by_category, a.DISCOUNT_EFFECT_BY_CATEGORY_SQL),
 ]
 
 TYPES = {
@@ -37,6 +40,8 @@ TYPES = {
     "profit decimal(10,2)",
     "revenue_restatements": "day date, month date, added decimal(34,4), deleted decimal(34,4), "
     "corrected decimal(34,4), closing decimal(34,4)",
+    "time_to_second_order": "days int, at_risk bigint, reordered bigint, repeat_share double",
+    "discount_effect_by_category": "category string, lines bigint, products bigint, margin_slope double, units_slope double",
 }
 
 
@@ -58,3 +63,24 @@ def test_change_log_in_any_order_and_again(spark, odd, tmp_path):
     merger(log.where(F.col("updated_at") < middle), 1)
     merger(log, 2)
     assert assert_same_rows(merger.lines(), odd, a.CHANGE_LOG_MERGE_SQL) > 0
+
+
+def test_third_orders_and_later_lines_change_no_waiting_time(spark):
+    """Made-up orders: one customer back after 3 days, one on the same day, one not yet, one whose second order lies ahead."""
+    rows = [
+        ("back", "1", "2024-01-01"),
+        ("back", "2", "2024-01-04"),
+        ("back", "2", "2024-01-09"),
+        ("back", "3", "2024-01-06"),
+        ("same day", "4", "2024-01-01"),
+        ("same day", "5", "2024-01-01"),
+        ("not yet", "6", "2024-01-09"),
+        ("ahead", "7", "2024-01-05"),
+        ("ahead", "8", "2024-02-01"),
+        (None, "9", "2024-01-01"),
+        ("back", None, "2024-01-01"),
+    ]
+    lines = spark.createDataFrame(rows, "customer_id string, order_id string, day string")
+    lines = lines.withColumn("order_date", F.col("day").cast("date"))
+    found = [tuple(row) for row in analyses.time_to_second_order(lines, "2024-01-10").orderBy("days").collect()]
+    assert found == [(0, 4, 1, 0.25), (3, 2, 1, 0.625)]

@@ -19,6 +19,7 @@ CHECKS = [
     ("audit_code_collisions", c.audit_code_collisions, c.AUDIT_CODE_COLLISIONS_SQL),
     ("check_suite", c.check_suite, c.CHECK_SUITE_SQL),
     ("source_profile", c.source_profile, c.SOURCE_PROFILE_SQL),
+    ("source_links", c.source_links, c.SOURCE_LINKS_SQL),
 ]
 
 
