@@ -15,6 +15,7 @@ from salesmart.sources.readers import read_table
 from salesmart.sources.storage import new_run_dir
 from salesmart.streaming.change_log import ChangeLogMerger, log_stream
 from salesmart.streaming.changes import run_stream
+from salesmart.streaming.line_history import LineHistory
 
 
 def customer_year_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,6 +170,39 @@ select distinct * from ecom_sales where row_id not in (select row_id from ecom_s
 """
 
 
+def sales_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each sales line with the time it was in force, so that any past report can be rebuilt."""
+    root = new_run_dir(spark, "sales_line_history")
+    history = LineHistory(spark, f"{root}/ecom_sales", read_table(spark, folder, "ecom_sales"))
+    run_stream(log_stream(spark, folder), history, f"{root}/_checkpoint")
+    return history.lines()
+
+
+SALES_LINE_HISTORY_SQL = """
+with changes as (
+    select * from ecom_sales_log
+    qualify row_number() over (partition by row_id, updated_at order by change_id desc) = 1
+    union all by name
+    select distinct *, false as is_deleted from ecom_sales
+),
+states as (
+    select * exclude (change_id, updated_at, is_deleted), updated_at as valid_from, is_deleted,
+           case when not is_deleted then
+               row(order_id, order_date, customer_id, segment, region_code, product_code, quantity, sales, discount, profit)::varchar
+           end as state
+    from changes
+),
+moves as (
+    select * from states
+    qualify state is distinct from lag(state) over (partition by row_id order by valid_from nulls first)
+),
+spans as (
+    select *, lead(valid_from) over (partition by row_id order by valid_from nulls first) as valid_to from moves
+)
+select * exclude (is_deleted, state) from spans where not is_deleted
+"""
+
+
 def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """How each month's revenue moved on each day after the snapshot."""
     return restatements.revenue_restatements(

@@ -3,12 +3,14 @@
 import datetime
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesmart.operators import analyses
 from salesmart.plans import analyses as a
 from salesmart.sources.readers import read_table
 from salesmart.streaming.change_log import ChangeLogMerger
+from salesmart.streaming.line_history import LineHistory
 from tests.compare import assert_same_rows, data_dir
 
 JOBS = [
@@ -19,6 +21,7 @@ JOBS = [
     (a.code_repair_impact, a.CODE_REPAIR_IMPACT_SQL),
     (a.change_log_merge, a.CHANGE_LOG_MERGE_SQL),
     (a.revenue_restatements, a.REVENUE_RESTATEMENTS_SQL),
+    (a.sales_line_history, a.SALES_LINE_HISTORY_SQL),
     (a.time_to_second_order, a.TIME_TO_SECOND_ORDER_SQL),
     (a.discount_effect_by_category, a.DISCOUNT_EFFECT_BY_CATEGORY_SQL),
 ]
@@ -40,6 +43,9 @@ TYPES = {
     "profit decimal(10,2)",
     "revenue_restatements": "day date, month date, added decimal(34,4), deleted decimal(34,4), "
     "corrected decimal(34,4), closing decimal(34,4)",
+    "sales_line_history": "row_id bigint, order_id string, order_date date, customer_id string, segment string, "
+    "region_code string, product_code string, quantity int, sales decimal(10,2), discount decimal(10,2), "
+    "profit decimal(10,2), valid_from timestamp, valid_to timestamp",
     "time_to_second_order": "days int, at_risk bigint, reordered bigint, repeat_share double",
     "discount_effect_by_category": "category string, lines bigint, products bigint, margin_slope double, units_slope double",
 }
@@ -84,3 +90,17 @@ def test_third_orders_and_later_lines_change_no_waiting_time(spark):
     lines = lines.withColumn("order_date", F.col("day").cast("date"))
     found = [tuple(row) for row in analyses.time_to_second_order(lines, "2024-01-10").orderBy("days").collect()]
     assert found == [(0, 4, 1, 0.25), (3, 2, 1, 0.625)]
+
+
+def test_late_and_repeated_changes_fit_into_the_history(spark, odd, tmp_path):
+    """The log arrives in five parts, newest changes first, and one part twice."""
+    log = read_table(spark, odd, "ecom_sales_log")
+    part = F.ntile(5).over(Window.orderBy(F.desc("updated_at")))
+    log = log.withColumn("part", part).persist()
+    for epoch, number in enumerate([1, 2, 3, 2, 4, 5]):
+        history = LineHistory(spark, str(tmp_path / "history"), read_table(spark, odd, "ecom_sales"))
+        history(log.where(F.col("part") == number).drop("part"), epoch)
+    history(log.where("part = 1").drop("part").limit(0), 5)  # a batch that was committed before
+    assert assert_same_rows(history.lines(), odd, a.SALES_LINE_HISTORY_SQL) > 0
+    now = history.lines().where("valid_to is null").drop("valid_from", "valid_to")
+    assert_same_rows(now, odd, a.CHANGE_LOG_MERGE_SQL)
