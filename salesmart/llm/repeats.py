@@ -3,7 +3,7 @@
 A window is a run of so many units (words or bytes). Within every window the short run of units with the smallest
 hash is its anchor. Equal windows have equal anchors, and neighbouring windows mostly share theirs, so a text
 turns into few segments, each covering all windows of one anchor. Segments that are equal as a whole
-are settled by their hashes. Only the first of each, and only where an anchor has several different
+are settled by their hashes, first within each slice of texts, then between slices. Only the first of each, and only where an anchor has several different
 segments, go with their content to the task of their anchor, where ``matches`` compares them.
 """
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.texts import as_given, hand_over_few, prefix_hashes, slices, span_hashes, told_apart
+from salesmart.llm.texts import as_given, hand_over_few, mixed, prefix_hashes, slices, span_hashes, told_apart
 from salesmart.sources.storage import shared_dir
 
 LARGEST_GROUP = 4_000
@@ -68,6 +68,22 @@ def segments(codes: np.ndarray, bounds: np.ndarray, units: Units) -> tuple[np.nd
     return hashes[place[first]], content, text[first], start - bounds[text[first]], count
 
 
+def copies_within(anchor: np.ndarray, content: np.ndarray, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which segments equal one that starts earlier among those given.
+
+    They need no comparison with the rest of the corpus. So of a passage that very many documents share, only one
+    segment from each slice of texts goes to the task of its anchor.
+    """
+    order = np.lexsort((place, ids, content, anchor))
+    anchor, content, ids, place = (x[order] for x in (anchor, content, ids, place))
+    head = np.ones(len(order), bool)
+    head[1:] = (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])
+    first = np.flatnonzero(head)[head.cumsum() - 1]
+    again = np.zeros(len(order), bool)
+    again[order] = (ids != ids[first]) | (place != place[first])  # repeated rows are one document
+    return again
+
+
 def repeated_spans(documents: DataFrame, units: Units) -> DataFrame:
     """Every run of window starts that repeat earlier ones: doc_id, start and n, in units.
 
@@ -83,14 +99,17 @@ def repeated_spans(documents: DataFrame, units: Units) -> DataFrame:
             anchor, content, text, start, n = segments(units.codes(symbols), bounds, units)
             known = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)[text]
             ids = batch.column("doc_id").fill_null(0).to_numpy()[text]
-            columns = [anchor.view(np.int64), content.view(np.int64), ids, start << 32 | n]
-            yield pa.record_batch([pa.array(x[known]) for x in columns], names=["anchor", "content", "doc_id", "place"])
+            anchor, content, ids, place = (x[known] for x in (anchor, content, ids, start << 32 | n))
+            again = copies_within(anchor, content, ids, place)
+            anchor = np.where(again, mixed(ids.view(np.uint64) + (place >> 44).astype(np.uint64)), anchor)
+            columns = [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64), mask=again), pa.array(ids), pa.array(place)]
+            yield pa.record_batch(columns, names=["anchor", "content", "doc_id", "place"])
 
     found = documents.select("doc_id", "text").mapInArrow(cut, "anchor long, content long, doc_id long, place long")
     alike, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
     here = F.struct("doc_id", "place")
     found = (
-        found.withColumn("first", F.min(here).over(same) == here)
+        found.withColumn("first", F.col("content").isNotNull() & (F.min(here).over(same) == here))
         .withColumn("mixed", F.min("content").over(alike) != F.max("content").over(alike))
         .where("mixed or not first")
         .withColumn("kinds", F.sum(F.col("first").cast("int")).over(alike))

@@ -159,6 +159,15 @@ def test_repeated_passages_go(spark, texts, largest, monkeypatch):
         assert bytes(found[i].data) == bytes(byte for byte, out in zip(data[i], gone, strict=True) if not out)
 
 
+def test_equal_segments_are_combined_before_the_shuffle():
+    anchor = np.array([5, 5, 5, 5, 9, 5], np.uint64)
+    content = np.array([1, 1, 1, 2, 1, 1], np.uint64)
+    ids, place = np.array([4, 3, 3, 3, 3, 3]), np.array([0, 7, 9, 9, 9, 7])
+    # The first one is in document 3 at place 7, and a repeated row has it again.
+    assert repeats.copies_within(anchor, content, ids, place).tolist() == [True, False, True, False, False, False]
+    assert not len(repeats.copies_within(*(x[:0] for x in (anchor, content, ids, place))))
+
+
 def test_near_duplicates_are_all_pairs_above_the_threshold(spark, texts, monkeypatch):
     monkeypatch.setattr(near_texts, "TILE_ROWS", 4)  # so that a group spans several tiles
     words = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
