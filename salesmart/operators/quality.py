@@ -257,24 +257,35 @@ def table_counts(table: str, df: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def failing_rows(table: str, df: DataFrame, tables: dict[str, DataFrame], as_of: str) -> DataFrame:
+def row_tests(table: str, as_of: str) -> dict[tuple[str, str], Column]:
+    """The checks that a row of the table can fail on its own: (check, column) and when it does."""
+    tests = {("not_null", column): F.col(column).isNull() for column in NOT_NULL[table]}
+    if table == "fct_sales":
+        tests |= {(rule, column): broken(as_of) for rule, (column, broken) in RULES.items()}
+    return tests
+
+
+def failing_rows(
+    table: str, df: DataFrame, tables: dict[str, DataFrame], as_of: str, counts: dict[str, int] | None = None
+) -> DataFrame:
     """The rows of a table that fail its declared checks: table, check, column, row_key and value, as text.
 
     Rows that share their key and fail the same check show once, with the smallest value. A repeated key fails
-    ``unique`` once. ``tables`` holds the dimensions that the sales fact must find.
+    ``unique`` once. ``tables`` holds the dimensions that the sales fact must find. ``counts`` may tell how many
+    rows fail each of ``row_tests``, named "check column"; those that no row fails are not looked for.
     """
     key = UNIQUE[table]
-    tests = [("not_null", column, F.col(column).isNull()) for column in NOT_NULL[table]]
-    if table == "fct_sales":
-        tests += [(rule, column, broken(as_of)) for rule, (column, broken) in RULES.items()]
+    tests = {test: broken for test, broken in row_tests(table, as_of).items() if not counts or counts[" ".join(test)]}
 
     def failure(check: str, column: str) -> list[Column]:
         return [F.lit(check).alias("check"), F.lit(column).alias("column"), F.col(column).cast("string").alias("value")]
 
     row_key = F.col(key).cast("string").alias("row_key")
-    failures = F.array_compact(F.array(*[F.when(broken, F.struct(*failure(check, column))) for check, column, broken in tests]))
     repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
-    parts = [df.select(row_key, F.inline(failures)), repeated.select(row_key, *failure("unique", key))]
+    parts = [repeated.select(row_key, *failure("unique", key))]
+    if tests:
+        failures = F.array(*[F.when(broken, F.struct(*failure(*test))) for test, broken in tests.items()])
+        parts.append(df.select(row_key, F.inline(F.array_compact(failures))))
     if table == "fct_sales":
         for column, dimension in RELATIONSHIPS.values():
             ids = tables[dimension].select(F.col("id").alias("_id"))

@@ -17,6 +17,7 @@ from salesmart.operators import marts
 from salesmart.plans.star import STAR_SQL, Star, build_star, materialize, month_column
 from salesmart.sources.storage import new_run_dir
 from salesmart.sources.store import TableStore
+from salesmart.sources.tally import Tally
 
 
 def expose_view(df: DataFrame, name: str) -> DataFrame:
@@ -25,18 +26,18 @@ def expose_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def store_table(spark: SparkSession, df: DataFrame, root: str, partition_by: str | None = None) -> DataFrame:
+def store_table(spark: SparkSession, df: DataFrame, root: str, tally: Tally | None = None) -> DataFrame:
     """Rebuild the table at ``root`` in full from ``df`` and return the stored copy."""
-    store = TableStore(spark, root, df.schema, partition_by)
-    store.replace(df)
+    store = TableStore(spark, root, df.schema)
+    store.replace(df, tally=tally)
     return store.read()
 
 
-def store_fct_sales(spark: SparkSession, fct: DataFrame, root: str) -> TableStore:
+def store_fct_sales(spark: SparkSession, fct: DataFrame, root: str, tally: Tally | None = None) -> TableStore:
     """Write the sales fact partitioned by order month (``order_month`` = first day of month)."""
     with_month = fct.select("*", month_column())
     store = TableStore(spark, root, with_month.schema, "order_month")
-    store.replace(with_month)
+    store.replace(with_month, tally=tally)
     return store
 
 

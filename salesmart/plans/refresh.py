@@ -23,6 +23,7 @@ from salesmart.sources import loads
 from salesmart.sources.readers import read_sources
 from salesmart.sources.storage import new_run_dir
 from salesmart.sources.store import TableStore
+from salesmart.sources.tally import Tally
 
 REPORT = StructType(
     [
@@ -59,18 +60,21 @@ MODELS: list[tuple[str, str, list[str]]] = [
 
 
 def _check_table(
-    spark: SparkSession, name: str, df: DataFrame, tables: dict[str, DataFrame], warehouse: str, as_of: str
-) -> tuple[int, list[str], list[str]]:
-    """Store the rows of a table that fail its checks; how many checks it has, and which failed or only warned.
+    spark: SparkSession, name: str, tables: dict[str, DataFrame], tallies: dict[str, Tally], warehouse: str, as_of: str
+) -> tuple[int, int, list[str], list[str]]:
+    """Store the rows of a table that fail its checks.
 
-    Views have no checks.
+    Returns its rows, how many checks it has, and which failed or only warned. Views have no checks.
     """
-    if name not in quality.UNIQUE:
-        return 0, [], []
-    failing = store_table(spark, quality.failing_rows(name, df, tables, as_of), f"{warehouse}/failed_rows/{name}")
+    if name not in tallies:
+        return tables[name].count(), 0, [], []
+    counts = tallies[name].counts()
+    failing = quality.failing_rows(name, tables[name], tables, as_of, counts)
+    failing = store_table(spark, failing, f"{warehouse}/failed_rows/{name}")
     failed = sorted(failing.select("check", "column").distinct().collect())
     checks = sum(check.table == name for check in quality.declared_checks())
     return (
+        counts["rows"],
         checks,
         [f"{check} {column}" for check, column in failed if check not in quality.WARN_ONLY],
         [f"{check} {column}" for check, column in failed if check in quality.WARN_ONLY],
@@ -87,46 +91,47 @@ def refresh(
     """Run the daily job into ``warehouse``; returns the per-table report.
 
     The report counts the rows stored per table and names the checks that failed, as check and column. The rows that
-    failed them are stored too; ``failed_rows`` reads them.
+    failed them are stored too; ``failed_rows`` reads them. Rows, nulls and broken rules are counted while a table is
+    written, so it is searched only for what the counts say is there, for repeated keys and for missing dimension rows.
     """
     report: list[tuple] = []
-    loads.full_load(spark, sources, f"{warehouse}/raw").collect()
+    tallies = {
+        name: Tally({" ".join(test): broken for test, broken in quality.row_tests(name, as_of).items()})
+        for name in quality.UNIQUE
+    }
+    loads.full_load(spark, sources, f"{warehouse}/raw", tallies)
     tables: dict[str, DataFrame] = dict(loads.read_raw(spark, f"{warehouse}/raw"))
     ok: dict[str, bool] = {}
     step = 0
     for name in quality.RAW_KEYS:
         step += 1
-        checks, failed, warned = _check_table(spark, name, tables[name], tables, warehouse, as_of)
+        rows, checks, failed, warned = _check_table(spark, name, tables, tallies, warehouse, as_of)
         ok[name] = not failed or not stop_on_error
-        report.append((step, name, "raw", "loaded", tables[name].count(), checks, len(failed), len(warned), failed, warned))
+        report.append((step, name, "raw", "loaded", rows, checks, len(failed), len(warned), failed, warned))
+
+    def stored(name: str, model: DataFrame) -> DataFrame:
+        return store_table(spark, model, f"{warehouse}/{name}", tallies[name])
 
     builders = {
-        "stg_customer": lambda: expose_view(staging.stage_customer(tables["ecom_customer"]), "stg_customer"),
-        "stg_product": lambda: expose_view(staging.stage_product(tables["ecom_product"]), "stg_product"),
-        "stg_region": lambda: expose_view(staging.stage_region(tables["ecom_region"]), "stg_region"),
-        "stg_sales": lambda: expose_view(staging.stage_sales(tables["ecom_sales"]), "stg_sales"),
-        "sales_enriched": lambda: store_enriched(
+        "stg_customer": lambda name: expose_view(staging.stage_customer(tables["ecom_customer"]), name),
+        "stg_product": lambda name: expose_view(staging.stage_product(tables["ecom_product"]), name),
+        "stg_region": lambda name: expose_view(staging.stage_region(tables["ecom_region"]), name),
+        "stg_sales": lambda name: expose_view(staging.stage_sales(tables["ecom_sales"]), name),
+        "sales_enriched": lambda name: store_enriched(
             spark,
             marts.enrich_sales(tables["stg_sales"], tables["stg_product"], tables["stg_region"]),
-            f"{warehouse}/sales_enriched",
-        ),
-        "customer_order_summary": lambda: store_table(
-            spark, marts.customer_order_summary(tables["sales_enriched"]), f"{warehouse}/customer_order_summary"
+            f"{warehouse}/{name}",
+            tallies[name],
         ),
-        "dim_customer": lambda: store_table(
-            spark, marts.dim_customer(tables["stg_customer"], as_of), f"{warehouse}/dim_customer"
-        ),
-        "dim_product": lambda: store_table(spark, marts.dim_product(tables["stg_product"]), f"{warehouse}/dim_product"),
-        "dim_region": lambda: store_table(spark, marts.dim_region(tables["stg_region"]), f"{warehouse}/dim_region"),
-        "dim_date": lambda: store_table(spark, marts.dim_date(tables["stg_sales"]), f"{warehouse}/dim_date"),
-        "fct_sales": lambda: store_fct_sales(
-            spark, marts.fct_sales(tables["sales_enriched"]), f"{warehouse}/fct_sales"
+        "customer_order_summary": lambda name: stored(name, marts.customer_order_summary(tables["sales_enriched"])),
+        "dim_customer": lambda name: stored(name, marts.dim_customer(tables["stg_customer"], as_of)),
+        "dim_product": lambda name: stored(name, marts.dim_product(tables["stg_product"])),
+        "dim_region": lambda name: stored(name, marts.dim_region(tables["stg_region"])),
+        "dim_date": lambda name: stored(name, marts.dim_date(tables["stg_sales"])),
+        "fct_sales": lambda name: store_fct_sales(
+            spark, marts.fct_sales(tables["sales_enriched"]), f"{warehouse}/{name}", tallies[name]
         ).read().drop("order_month"),
-        "fct_customer_summary": lambda: store_table(
-            spark,
-            marts.fct_customer_summary(tables["customer_order_summary"]),
-            f"{warehouse}/fct_customer_summary",
-        ),
+        "fct_customer_summary": lambda name: stored(name, marts.fct_customer_summary(tables["customer_order_summary"])),
     }
     for name, kind, inputs in MODELS:
         step += 1
@@ -134,10 +139,10 @@ def refresh(
             ok[name] = False
             report.append((step, name, kind, "skipped", None, None, None, None, None, None))
             continue
-        tables[name] = builders[name]()
-        checks, failed, warned = _check_table(spark, name, tables[name], tables, warehouse, as_of)
+        tables[name] = builders[name](name)
+        rows, checks, failed, warned = _check_table(spark, name, tables, tallies, warehouse, as_of)
         ok[name] = not failed or not stop_on_error
-        report.append((step, name, kind, "built", tables[name].count(), checks, len(failed), len(warned), failed, warned))
+        report.append((step, name, kind, "built", rows, checks, len(failed), len(warned), failed, warned))
     return spark.createDataFrame(report, REPORT)
 
 

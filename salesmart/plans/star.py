@@ -22,6 +22,7 @@ from salesmart.functions.calendar import month_start
 from salesmart.operators import marts, staging
 from salesmart.sources.readers import read_sources
 from salesmart.sources.storage import new_run_dir
+from salesmart.sources.tally import Tally
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,7 @@ def build_star(
     return star_from_sources(read_sources(spark, folder), as_of, reads)
 
 
-def store_enriched(spark: SparkSession, enriched: DataFrame, path: str) -> DataFrame:
+def store_enriched(spark: SparkSession, enriched: DataFrame, path: str, tally: Tally | None = None) -> DataFrame:
     """Write the enriched lines once, to a new folder under ``path``, and return the stored copy.
 
     Lines are range-partitioned on (order month, row_id) so that each file
@@ -106,7 +107,7 @@ def store_enriched(spark: SparkSession, enriched: DataFrame, path: str) -> DataF
     """
     ordered = enriched.repartitionByRange(month_start("order_date"), "row_id")
     target = f"{path}/{uuid4().hex}"
-    ordered.write.parquet(target)
+    (tally.watch(ordered) if tally else ordered).write.parquet(target)
     return spark.read.parquet(target)
 
 

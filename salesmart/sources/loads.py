@@ -23,6 +23,7 @@ from salesmart.operators.staging import distinct_sales
 from salesmart.sources.layers import FOLD_AFTER, LayeredTable, LayeredTotals
 from salesmart.sources.schemas import ECOM_SALES, SALES_COLUMNS, SOURCE_SCHEMAS
 from salesmart.sources.store import TableStore
+from salesmart.sources.tally import Tally
 
 RAW_SALES = StructType(
     list(ECOM_SALES.fields)
@@ -56,28 +57,26 @@ def sales_columns(raw: DataFrame) -> DataFrame:
 # Full load ----------------------------------------------------------------------
 
 
-def full_load(spark: SparkSession, sources: dict[str, DataFrame], target: str) -> DataFrame:
+def full_load(
+    spark: SparkSession, sources: dict[str, DataFrame], target: str, tallies: dict[str, Tally] | None = None
+) -> DataFrame:
     """Replace each raw table under ``target`` with its source; returns (table, rows written).
 
     Exact repeated sales rows (a replayed extraction) are written once.
     Values are copied unchanged. A rerun on the same source writes identical
     tables; each replace is atomic, so readers see the old or the new copy.
+    Rows are counted as they are written, by ``tallies`` if given.
     """
-    counts = []
+    tallies = tallies or {name: Tally() for name in SOURCE_SCHEMAS}
     for name in SOURCE_SCHEMAS:
         if name == "ecom_sales":
             store = raw_sales_store(spark, f"{target}/{name}")
-            store.replace(as_raw_sales(distinct_sales(sources[name]), 0))
+            store.replace(as_raw_sales(distinct_sales(sources[name]), 0), tally=tallies[name])
         else:
             store = TableStore(spark, f"{target}/{name}", SOURCE_SCHEMAS[name])
-            store.replace(sources[name].select(SOURCE_SCHEMAS[name].fieldNames()))
-        counts.append(store.read().agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), "rows"
-        ))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+            store.replace(sources[name].select(SOURCE_SCHEMAS[name].fieldNames()), tally=tallies[name])
+    written = [(name, tallies[name].counts()["rows"]) for name in SOURCE_SCHEMAS]
+    return spark.createDataFrame(written, "table string, rows long")
 
 
 def read_raw(spark: SparkSession, target: str) -> dict[str, DataFrame]:

@@ -34,6 +34,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from salesmart.sources.tally import Tally
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 """Folder name Spark gives a null partition value."""
 
@@ -158,7 +160,7 @@ class TableStore:
         """Folder values of the current partitions (null shown as Spark's null folder name)."""
         return [p for p, _ in self._current_entries()]
 
-    def _write(self, df: DataFrame) -> dict[str, str]:
+    def _write(self, df: DataFrame, tally: Tally | None = None) -> dict[str, str]:
         """Write ``df`` to a new folder; returns partition text -> folder written.
 
         Rows are range-partitioned first, so that a partition's rows lie in one
@@ -166,11 +168,15 @@ class TableStore:
         """
         target = f"{self._data_path}/write={uuid4().hex}"
         rows = df.select(self.schema.fieldNames())
+        if self.partition_by:
+            others = [name for name in self.schema.fieldNames() if name != self.partition_by]
+            rows = rows.repartitionByRange(self.partition_by, others[0])
+        if tally:
+            rows = tally.watch(rows)
         if not self.partition_by:
             rows.write.parquet(target)
             return {"": target}
-        others = [name for name in self.schema.fieldNames() if name != self.partition_by]
-        rows.repartitionByRange(self.partition_by, others[0]).write.partitionBy(self.partition_by).parquet(target)
+        rows.write.partitionBy(self.partition_by).parquet(target)
         files, path = self._files(target)
         folders = [f.getPath().getName() for f in files.listStatus(path) if f.isDirectory()]
         return {_unescape(name.split("=", 1)[1]): f"{target}/{name}" for name in folders if "=" in name}
@@ -202,10 +208,12 @@ class TableStore:
         if tag is not None:
             self._tags.add(tag)
 
-    def replace(self, df: DataFrame, tag: str | None = None, note: str | None = None) -> int:
-        """Publish ``df`` as the whole table; returns the new version."""
+    def replace(
+        self, df: DataFrame, tag: str | None = None, note: str | None = None, tally: Tally | None = None
+    ) -> int:
+        """Publish ``df`` as the whole table; returns the new version. ``tally`` counts the rows on their way."""
         version = self.version() + 1
-        written = self._write(df)
+        written = self._write(df, tally)
         self._publish(version, tag, True, sorted(written.items(), key=lambda kv: kv[0]), note)
         return version
 

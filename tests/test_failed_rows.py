@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from salesmart.plans import loading, refresh
 from salesmart.sources.readers import read_sources
+from salesmart.sources.store import TableStore
+from salesmart.sources.tally import Tally
 from tests.compare import assert_same_rows
 
 
@@ -29,3 +31,22 @@ def test_a_repeated_product_key_is_named_and_multiplies_lines(spark, sf0001, tmp
     counts = {row.pair: row for row in loading.stored_counts(spark, sources, sources, str(tmp_path / "counted")).collect()}
     assert counts["enriched_to_fact"].equal
     assert counts["staged_to_enriched"].right_rows > counts["staged_to_enriched"].left_rows
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_a_write_counts_its_rows_once(spark, tmp_path, partition_by):
+    rows = spark.range(1000).select("id", (F.col("id") % 3).cast("int").alias("part"))
+    for name, df in {"some": rows, "none": rows.where("id < 0"), "empty": rows.limit(0)}.items():
+        tally = Tally({"even": F.col("id") % 2 == 0})
+        store = TableStore(spark, str(tmp_path / name), rows.schema, partition_by)
+        store.replace(df.repartition(7), tally=tally)
+        assert tally.counts() == {"rows": store.read().count(), "even": store.read().where("id % 2 = 0").count()}
+
+
+def test_the_report_equals_checks_of_the_stored_tables(spark, odd, tmp_path):
+    report = refresh.refresh(spark, read_sources(spark, odd), str(tmp_path), stop_on_error=False).collect()
+    failed = {(row.name, name) for row in report for name in [*(row.failed or []), *(row.warned or [])]}
+    stored = refresh.failed_rows(spark, str(tmp_path)).select("table", "check", "column").distinct().collect()
+    assert failed == {(row.table, f"{row.check} {row.column}") for row in stored} and failed
+    built = {row.name: row.rows for row in report}
+    assert built["sales_enriched"] == built["fct_sales"] == built["stg_sales"]
