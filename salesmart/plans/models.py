@@ -34,10 +34,13 @@ def store_table(spark: SparkSession, df: DataFrame, root: str, tally: Tally | No
 
 
 def store_fct_sales(spark: SparkSession, fct: DataFrame, root: str, tally: Tally | None = None) -> TableStore:
-    """Write the sales fact partitioned by order month (``order_month`` = first day of month)."""
+    """Write the sales fact partitioned by order month (``order_month`` = first day of month).
+
+    ``fct`` comes from the stored enriched lines, whose files cover few months each, so it is not shuffled again.
+    """
     with_month = fct.select("*", month_column())
     store = TableStore(spark, root, with_month.schema, "order_month")
-    store.replace(with_month, tally=tally)
+    store.replace(with_month, tally=tally, in_order=True)
     return store
 
 

@@ -160,15 +160,16 @@ class TableStore:
         """Folder values of the current partitions (null shown as Spark's null folder name)."""
         return [p for p, _ in self._current_entries()]
 
-    def _write(self, df: DataFrame, tally: Tally | None = None) -> dict[str, str]:
+    def _write(self, df: DataFrame, tally: Tally | None = None, in_order: bool = False) -> dict[str, str]:
         """Write ``df`` to a new folder; returns partition text -> folder written.
 
         Rows are range-partitioned first, so that a partition's rows lie in one
-        task or a few, and each partition gets few files.
+        task or a few, and each partition gets few files. Rows that are read ``in_order``
+        of the partition column lie so already.
         """
         target = f"{self._data_path}/write={uuid4().hex}"
         rows = df.select(self.schema.fieldNames())
-        if self.partition_by:
+        if self.partition_by and not in_order:
             others = [name for name in self.schema.fieldNames() if name != self.partition_by]
             rows = rows.repartitionByRange(self.partition_by, others[0])
         if tally:
@@ -209,11 +210,19 @@ class TableStore:
             self._tags.add(tag)
 
     def replace(
-        self, df: DataFrame, tag: str | None = None, note: str | None = None, tally: Tally | None = None
+        self,
+        df: DataFrame,
+        tag: str | None = None,
+        note: str | None = None,
+        tally: Tally | None = None,
+        in_order: bool = False,
     ) -> int:
-        """Publish ``df`` as the whole table; returns the new version. ``tally`` counts the rows on their way."""
+        """Publish ``df`` as the whole table; returns the new version.
+
+        ``tally`` counts the rows on their way. ``in_order`` tells that each task reads few partition values.
+        """
         version = self.version() + 1
-        written = self._write(df, tally)
+        written = self._write(df, tally, in_order)
         self._publish(version, tag, True, sorted(written.items(), key=lambda kv: kv[0]), note)
         return version
 

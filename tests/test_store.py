@@ -2,6 +2,7 @@
 
 import datetime
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from salesmart.sources.store import TableStore
@@ -52,3 +53,11 @@ def test_unpartitioned_replace(spark, tmp_path):
     store.replace(spark.createDataFrame([(1,), (2,)], schema))
     store.replace(spark.createDataFrame([(3,)], schema))
     assert [r[0] for r in store.read().collect()] == [3]
+
+
+def test_rows_read_in_order_are_stored_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 4).select("id", F.floor(F.col("id") / 100).cast("int").alias("part"))
+    store = TableStore(spark, str(tmp_path), rows.schema, "part")
+    store.replace(rows.withColumn("id", F.col("id") + F.spark_partition_id() * 1000), in_order=True)
+    assert {r.id // 1000 for r in store.read().collect()} == {0, 1, 2, 3}
+    assert len(list(tmp_path.glob("data/*/part=*/*.parquet"))) == 4
