@@ -103,6 +103,37 @@ def frequently_bought_together(fct_sales: DataFrame, n: int = 5) -> DataFrame:
 
 FILTERS = ["year", "market", "category", "gender"]
 """Dashboard filters, in the order in which a selection names them."""
+CODE_BITS = 15
+"""Bits that the value of each filter takes in a row's code."""
+
+
+def _with_code(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Rows with the values of all filters in one number, in which a null is 1 and leaving a filter out would be 0."""
+    numbers = [F.coalesce(F.col("year") + 1, F.lit(1))]
+    for name in FILTERS[1:]:
+        values = dims[name].select(F.col(name).alias(f"_{name}")).dropna().distinct()
+        in_order = Window.orderBy(f"_{name}")  # a row a value
+        values = values.withColumn(f"_{name}_no", F.row_number().over(in_order) + 1)
+        rows = rows.join(F.broadcast(values), F.col(name) == F.col(f"_{name}"), "left")
+        numbers.append(F.coalesce(f"_{name}_no", F.lit(1)))
+    parts = [F.shiftleft(number.cast("long"), CODE_BITS * place) for place, number in enumerate(numbers)]
+    return rows.withColumn("code", reduce(Column.__add__, parts))
+
+
+def _distinct_by_selection(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """How many different keys each selection has.
+
+    The codes of a key are brought together first, so that it counts once per selection without a shuffle of every
+    key for every selection.
+    """
+    kept = [
+        sum(((1 << CODE_BITS) - 1) << CODE_BITS * place for place in range(len(FILTERS)) if chosen >> place & 1)
+        for chosen in range(1 << len(FILTERS))
+    ]
+    codes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set("code").alias("codes"))
+    selections = F.transform("codes", lambda code: F.array(*[code.bitwiseAND(F.lit(bits).cast("long")) for bits in kept]))
+    each = codes.select(F.explode(F.array_distinct(F.flatten(selections))).alias("selection"))
+    return each.groupBy("selection").agg(F.count(F.lit(1)).alias(name))
 
 
 def kpis_by_filter(
@@ -123,14 +154,21 @@ def kpis_by_filter(
     lines = with_dim(lines, dim_product, "product_id", ["category"])
     per_order = lines.groupBy("year", "market", "category", "order_id", "customer_id").agg(revenue(), profit())
     per_order = with_dim(per_order, dim_customer, "customer_id", ["gender"])
-    figures = per_order.cube(*FILTERS).agg(
+    per_order = _with_code(per_order, {"market": dim_region, "category": dim_product, "gender": dim_customer})
+    per_value = per_order.groupBy(*FILTERS, "code").agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"))
+    bits = [
+        F.when(F.grouping(f) == 0, F.lit(((1 << CODE_BITS) - 1) << CODE_BITS * place)).otherwise(0).cast("long")
+        for place, f in enumerate(FILTERS)
+    ]
+    figures = per_value.cube(*FILTERS).agg(
         F.concat_ws(",", *(F.when(F.grouping(f) == 0, f) for f in FILTERS)).alias("filters"),
         (F.grouping("gender") == 0).alias("_by_gender"),
+        F.min("code").bitwiseAND(reduce(Column.__add__, bits)).alias("selection"),
         F.sum("revenue").cast(REVENUE_TYPE).alias("revenue"),
         F.sum("profit").cast(PROFIT_TYPE).alias("profit"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("buyers"),
     )
+    for key, name in (("order_id", "orders"), ("customer_id", "buyers")):
+        figures = figures.join(_distinct_by_selection(per_order, key, name), "selection", "left").fillna(0, [name])
     returning = (
         with_dim(
             fct_customer_summary.where(F.col("customer_id").isNotNull() & F.col("is_returning_customer")),

@@ -104,3 +104,9 @@ def test_late_and_repeated_changes_fit_into_the_history(spark, odd, tmp_path):
     assert assert_same_rows(history.lines(), odd, a.SALES_LINE_HISTORY_SQL) > 0
     now = history.lines().where("valid_to is null").drop("valid_from", "valid_to")
     assert_same_rows(now, odd, a.CHANGE_LOG_MERGE_SQL)
+
+
+def test_selections_do_not_multiply_orders_in_a_shuffle(spark, sf0001):
+    plan = a.kpis_by_filter(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    expanded = [line for line in plan.splitlines() if " Expand " in line]
+    assert expanded and not any("order_id" in line or "customer_id" in line for line in expanded)
