@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from salesmart.operators.staging import split_repeated
 from salesmart.sources.schemas import ECOM_SALES_LOG, SALES_COLUMNS
 from salesmart.sources.store import TableStore
 
 LINES_PER_SLICE = 10_000_000
 """Width of the row_id ranges in which the table is stored; a micro-batch rewrites those it touches."""
 
+STORED = StructType(sorted(ECOM_SALES_LOG.fields, key=lambda field: field.name != "row_id"))
+"""The columns of the log with row_id first, by which rows within a slice are dealt to files."""
+
 ORDER = ["updated_at", "change_id", "is_deleted"]
 
 
@@ -27,17 +31,21 @@ def log_stream(spark: SparkSession, folder: str, pattern: str = "ecom_sales_log*
 
 
 def newest(rows: DataFrame) -> DataFrame:
-    """One row per row_id: its newest change; a row without a change time is older than any other."""
+    """One row per row_id: its newest change; a row without a change time is older than any other.
+
+    Only rows with a repeated row_id are shuffled.
+    """
     values = [c for c in SALES_COLUMNS if c != "row_id"]
-    best = rows.groupBy("row_id").agg(F.max(F.struct(*ORDER, *values)).alias("_v"))
-    return best.select("row_id", "_v.*").withColumn("slice", F.floor(F.col("row_id") / LINES_PER_SLICE))
+    single, repeated = split_repeated(rows.select(ECOM_SALES_LOG.names), "row_id")
+    best = repeated.groupBy("row_id").agg(F.max(F.struct(*ORDER, *values)).alias("_v")).select("row_id", "_v.*")
+    return single.unionByName(best).withColumn("slice", F.floor(F.col("row_id") / LINES_PER_SLICE))
 
 
 class ChangeLogMerger:
     """``foreachBatch`` body that merges arriving changes into the stored table."""
 
     def __init__(self, spark: SparkSession, root: str, snapshot: DataFrame):
-        schema = StructType([*ECOM_SALES_LOG.fields, StructField("slice", LongType())])
+        schema = StructType([*STORED.fields, StructField("slice", LongType())])
         self.table = TableStore(spark, root, schema, "slice")
         if not self.table.committed("snapshot"):
             first = snapshot.withColumns(
@@ -53,9 +61,9 @@ class ChangeLogMerger:
         tag = f"e{epoch_id}"
         if self.table.committed(tag):
             return
-        arrived = newest(micro_batch)
-        slices = [r[0] for r in arrived.select("slice").distinct().collect()]
-        merged = newest(self.table.read(slices).unionByName(arrived))
+        arrived = micro_batch.select(ECOM_SALES_LOG.names)
+        slices = [r[0] for r in arrived.select(F.floor(F.col("row_id") / LINES_PER_SLICE)).distinct().collect()]
+        merged = newest(self.table.read(slices).select(ECOM_SALES_LOG.names).unionByName(arrived))
         self.table.rewrite_partitions(merged, slices, tag)
 
     def lines(self) -> DataFrame:
