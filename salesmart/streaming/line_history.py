@@ -12,15 +12,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
+from salesmart.operators.staging import split_repeated
 from salesmart.sources.schemas import ECOM_SALES_LOG, SALES_COLUMNS
 from salesmart.sources.store import TableStore
-from salesmart.streaming.change_log import LINES_PER_SLICE
+from salesmart.streaming.change_log import LINES_PER_SLICE, STORED
 
 DERIVED = [StructField("opens", BooleanType()), StructField("valid_to", TimestampType()), StructField("slice", LongType())]
 
 
 def versions(changes: DataFrame) -> DataFrame:
-    """One row per line and instant, the highest change_id there; whether it opens a version, and when that ends."""
+    """One row per line and instant, the highest change_id there; whether it opens a version, and when that ends.
+
+    A line with one row has at most one version, which has not ended, so only the rows of other lines are shuffled.
+    """
+    single, changes = split_repeated(changes.select(ECOM_SALES_LOG.names), "row_id")
+    part = F.floor(F.col("row_id") / LINES_PER_SLICE)
+    single = single.withColumns({"opens": ~F.col("is_deleted"), "valid_to": F.lit(None).cast("timestamp"), "slice": part})
     others = [name for name in ECOM_SALES_LOG.names if name not in ("row_id", "updated_at", "change_id")]
     last = changes.groupBy("row_id", "updated_at").agg(F.max(F.struct("change_id", *others)).alias("last"))
     in_order = Window.partitionBy("row_id").orderBy(F.col("updated_at").asc_nulls_first())
@@ -32,15 +39,15 @@ def versions(changes: DataFrame) -> DataFrame:
         {"opens": ~F.col("is_deleted") & ~(was_there & same), "ends": F.col("is_deleted") & was_there}
     )
     end = F.first(F.when(F.col("opens") | F.col("ends"), F.col("updated_at")), ignorenulls=True).over(later)
-    marked = marked.withColumns({"valid_to": end, "slice": F.floor(F.col("row_id") / LINES_PER_SLICE)})
-    return marked.select([*ECOM_SALES_LOG.names, *(field.name for field in DERIVED)])
+    marked = marked.withColumns({"valid_to": end, "slice": part})
+    return single.unionByName(marked.drop("ends"))
 
 
 class LineHistory:
     """``foreachBatch`` body that fits arriving changes into the stored history."""
 
     def __init__(self, spark: SparkSession, root: str, snapshot: DataFrame):
-        self.table = TableStore(spark, root, StructType([*ECOM_SALES_LOG.fields, *DERIVED]), "slice")
+        self.table = TableStore(spark, root, StructType([*STORED.fields, *DERIVED]), "slice")
         if not self.table.committed("snapshot"):
             unchanged = {
                 "updated_at": F.lit(None).cast("timestamp"),

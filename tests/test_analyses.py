@@ -110,3 +110,13 @@ def test_selections_do_not_multiply_orders_in_a_shuffle(spark, sf0001):
     plan = a.kpis_by_filter(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     expanded = [line for line in plan.splitlines() if " Expand " in line]
     assert expanded and not any("order_id" in line or "customer_id" in line for line in expanded)
+
+
+@pytest.mark.parametrize("job", [ChangeLogMerger, LineHistory])
+def test_a_slice_of_the_first_load_is_written_by_several_tasks(spark, sf0001, tmp_path, job):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        job(spark, str(tmp_path), read_table(spark, sf0001, "ecom_sales"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list(tmp_path.glob("data/*/slice=0/*.parquet"))) > 1
