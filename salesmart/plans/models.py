@@ -168,9 +168,9 @@ def star_join(star: Star) -> DataFrame:
     """Sales fact lines with customer, product, location and calendar attributes.
 
     Every link is many-to-one on a unique dimension key, so a line is never
-    repeated or dropped. Product, location and calendar are bounded in size
-    and broadcast by the planner; the customer dimension grows with the data
-    and is sort-merge joined, with adaptive execution splitting the hot
+    repeated or dropped. Product, location and calendar are small next to the
+    lines and broadcast; the customer dimension grows with the data
+    and is sort-merge joined when it is large, with adaptive execution splitting the hot
     customer's partition.
     """
     fct = star.fct_sales
@@ -180,9 +180,9 @@ def star_join(star: Star) -> DataFrame:
     cal = star.dim_date.select(F.col("date_day").alias("_d"), "year", "quarter", "month")
     out = (
         fct.join(cust, fct["customer_id"] == cust["_c"], "left")
-        .join(prod, fct["product_id"] == prod["_p"], "left")
-        .join(reg, fct["region_id"] == reg["_r"], "left")
-        .join(cal, fct["order_date"] == cal["_d"], "left")
+        .join(F.broadcast(prod), fct["product_id"] == prod["_p"], "left")
+        .join(F.broadcast(reg), fct["region_id"] == reg["_r"], "left")
+        .join(F.broadcast(cal), fct["order_date"] == cal["_d"], "left")
     )
     return out.drop("_c", "_p", "_r", "_d")
 

@@ -2,6 +2,9 @@
 
 import pytest
 
+from salesmart.operators import marts
+from salesmart.operators.staging import repair_codes
+from salesmart.plans.star import build_star
 from salesmart.plans import models as m
 from tests.compare import assert_same_rows, data_dir
 
@@ -35,3 +38,27 @@ def test_model_matches_sql(spark, name, job, sql, scale):
 def test_stage_views_are_registered(spark, sf0001):
     m.stg_sales(spark, sf0001)
     assert spark.catalog.tableExists("stg_sales")
+
+
+def shuffles(df):
+    """What the plan of ``df`` shuffles when no table counts as small by itself."""
+    spark, setting = df.sparkSession, "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = df.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line or "Exchange rangepartitioning" in line]
+
+
+def test_lines_are_not_shuffled_to_find_their_product_and_location(spark, sf0001):
+    star = build_star(spark, sf0001)
+    lines = repair_codes(star.sources["ecom_sales"])
+    assert shuffles(marts.enrich_sales(lines, star.stg_product, star.stg_region)) == []
+
+
+def test_the_star_shuffles_lines_for_their_customers_only(spark, sf0001):
+    found = "".join(shuffles(m.star_join(build_star(spark, sf0001))))
+    assert "hashpartitioning(customer_id" in found
+    assert not any(f"hashpartitioning({key}" in found for key in ("region_id", "product_id", "order_date"))
