@@ -13,8 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from salesmart.functions.measures import collapse_prefix
+from salesmart.operators.staging import split_repeated
 
 # Row rules on the sales fact ---------------------------------------------------
 
@@ -281,7 +283,9 @@ def failing_rows(
         return [F.lit(check).alias("check"), F.lit(column).alias("column"), F.col(column).cast("string").alias("value")]
 
     row_key = F.col(key).cast("string").alias("row_key")
-    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
+    # Of whole-number keys, only those that may be repeated are counted one by one.
+    suspects = split_repeated(df, key)[1] if df.schema[key].dataType == LongType() else df
+    repeated = suspects.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
     parts = [repeated.select(row_key, *failure("unique", key))]
     if tests:
         failures = F.array(*[F.when(broken, F.struct(*failure(*test))) for test, broken in tests.items()])
