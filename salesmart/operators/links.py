@@ -8,21 +8,20 @@ from pyspark.sql import functions as F
 
 def column_values(tables: dict[str, DataFrame]) -> DataFrame:
     """Each distinct value of every column, as text, with its number of rows: table, column, type, value, n."""
-    parts = []
+    parts, names = [], []
     for table, rows in tables.items():
-        cells = [
-            F.struct(
-                F.lit(field.name).alias("column"),
-                F.lit(field.dataType.simpleString()).alias("type"),
-                F.col(field.name).cast("string").alias("value"),
-            )
-            for field in rows.schema
-        ]
-        parts.append(rows.select(F.lit(table).alias("table"), F.inline(F.array(*cells))))
+        cells = []
+        for field in rows.schema:
+            # A number stands for the names until the values are counted, as each row gives one cell a column.
+            cells.append(F.struct(F.lit(len(names)).alias("place"), F.col(field.name).cast("string").alias("value")))
+            labels = {"table": table, "column": field.name, "type": field.dataType.simpleString()}
+            names.append(F.struct(*(F.lit(label).alias(name) for name, label in labels.items())))
+        parts.append(rows.select(F.inline(F.array(*cells))))
     values = parts[0]
     for part in parts[1:]:
         values = values.unionByName(part)
-    return values.groupBy("table", "column", "type", "value").agg(F.count(F.lit(1)).alias("n"))
+    counted = values.groupBy("place", "value").agg(F.count(F.lit(1)).alias("n"))
+    return counted.select(F.array(*names)[F.col("place")].alias("names"), "value", "n").select("names.*", "value", "n")
 
 
 def links(tables: dict[str, DataFrame]) -> DataFrame:
