@@ -80,7 +80,7 @@ def classes(points: np.ndarray, first: np.ndarray) -> np.ndarray:
     kinds[last] = np.where(points[last] == 32, BLANK, SPACE)
     at = np.flatnonzero(points == 39)
     at = at[~ends[at + 1]]
-    follow = np.append(points, [0, 0])
+    follow = np.append(points, np.zeros(2, points.dtype))
     one = np.isin(follow[at + 1], list(map(ord, "stmd")))
     two = ~ends[at + 2] & np.isin(follow[at + 1] << 8 | follow[at + 2], [ord(a) << 8 | ord(b) for a, b in ("re", "ve", "ll")])
     kinds[at[one]] = SHORT
@@ -118,8 +118,8 @@ def split(texts: list[str]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     first = np.cumsum([0, *map(len, texts)])
     starts = np.flatnonzero(states(classes(points, first)) >= STARTS) if len(points) else np.zeros(0, np.int64)
-    width = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
-    place = np.concatenate([[0], width.cumsum()])
+    width = 1 + (points >= 0x80).astype(np.uint8) + (points >= 0x800) + (points >= 0x10000)
+    place = np.concatenate([[0], width.cumsum(dtype=np.int64)])
     places = np.append(place[starts], place[-1])
     return joined.encode(), places[:-1], places[1:], np.searchsorted(starts, first)
 
@@ -138,8 +138,8 @@ def split_words(texts: list[str]) -> tuple[bytes, np.ndarray, np.ndarray, np.nda
     start = states(kinds) >= STARTS if len(points) else np.zeros(0, bool)
     start |= kinds % FIRST == NUMBER
     starts = np.flatnonzero(start)
-    width = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
-    places = np.append(np.concatenate([[0], width.cumsum()])[starts], width.sum())
+    width = 1 + (points >= 0x80).astype(np.uint8) + (points >= 0x800) + (points >= 0x10000)
+    places = np.append(np.concatenate([[0], width.cumsum(dtype=np.int64)])[starts], width.sum(dtype=np.int64))
     worded = np.flatnonzero(~space[starts])
     return joined.encode(), places[worded], places[worded + 1], np.searchsorted(starts[worded], first)
 

@@ -129,7 +129,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             )
 
     schema = with_fields(pieces.schema, _task=LongType(), _nth=LongType())
-    numbered = pieces.mapInArrow(number, schema).checkpoint()
+    # Storing the pieces first ends the tasks that made them, so no worker numbers pieces while another still cuts texts.
+    numbered = pieces.checkpoint().mapInArrow(number, schema).checkpoint()
     by_task = numbered.groupBy("_task", "length").agg(F.count("*").alias("_n"))
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
     runs = fill_plan(counts, capacity)

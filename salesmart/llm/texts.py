@@ -118,7 +118,7 @@ def prefix_hashes(values: np.ndarray) -> np.ndarray:
     """Sums from which ``span_hashes`` takes the hash of any span of ``values``."""
     up, _ = powers(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values.astype(np.uint64) * up[:-1], out=sums[1:])
+    np.cumsum(np.multiply(values, up[:-1], out=sums[1:], dtype=np.uint64, casting="unsafe"), out=sums[1:])
     return sums
 
 

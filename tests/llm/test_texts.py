@@ -343,3 +343,13 @@ def test_an_automaton_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 40 << 20
+
+
+def test_cutting_texts_into_pieces_takes_little_memory():
+    texts = ["it's a text made up for this test " * 30] * 1000
+    byte_pairs.split(texts[:1])
+    tracemalloc.start()
+    byte_pairs.split(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * sum(map(len, texts))
