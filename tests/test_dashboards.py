@@ -1,7 +1,10 @@
 """Each dashboard job against its DuckDB statement, on the regular and the odd tables."""
 
+from datetime import date
+
 import pytest
 
+from salesmart.operators import reports
 from salesmart.plans import dashboards as d
 from tests.compare import assert_same_rows
 
@@ -47,3 +50,14 @@ def test_dashboard_matches_sql(spark, name, job, sql, scale):
 
     folder = data_dir(scale)
     assert assert_same_rows(job(spark, folder), folder, sql) > 0
+
+
+LINES = "row_id long, order_id string, customer_id string, order_date date, net_sales decimal(24,4), profit decimal(10,2)"
+
+
+def test_orders_are_counted_in_as_many_tasks_as_asked_for(spark, capsys):
+    rows = [(i, None if i % 2 else f"O{i % 3}", "C1", date(2026, 1, 1), None, None) for i in range(60)]
+    found = reports.kpi_overview(spark.createDataFrame(rows, LINES), spark.range(5), parts=37)
+    found.explain()
+    assert "hashpartitioning(_order#" in (plan := capsys.readouterr().out) and ", 37)" in plan
+    assert [tuple(row) for row in found.collect()] == [(None, None, 3, 5)]
