@@ -61,3 +61,11 @@ def test_orders_are_counted_in_as_many_tasks_as_asked_for(spark, capsys):
     found.explain()
     assert "hashpartitioning(_order#" in (plan := capsys.readouterr().out) and ", 37)" in plan
     assert [tuple(row) for row in found.collect()] == [(None, None, 3, 5)]
+
+
+def test_first_months_are_found_in_as_many_tasks_as_asked_for(spark, capsys):
+    rows = [(i, "O1", f"C{i % 2}", date(2026, 1 + i % 4, 1), None, None) for i in range(60)]
+    found = reports.monthly_new_customers(spark.createDataFrame(rows, LINES), parts=37)
+    found.explain()
+    assert ", 37)" in capsys.readouterr().out
+    assert sorted(map(tuple, found.collect())) == [(date(2026, 1, 1), 1, None), (date(2026, 2, 1), 1, None)]
