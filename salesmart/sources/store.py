@@ -20,6 +20,8 @@ Layout under ``root``::
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
@@ -39,6 +41,12 @@ from salesmart.sources.tally import Tally
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 """Folder name Spark gives a null partition value."""
 
+COMPRESSION = "zstd"
+"""Codec of stored tables, whose files are a third smaller than with Spark's default."""
+
+OPEN_FILES = 64
+"""Partitions that a writing task keeps open at once. Only rows of further ones are sorted."""
+
 LOG_SCHEMA = StructType(
     [
         StructField("version", IntegerType(), False),
@@ -55,6 +63,18 @@ def _partition_text(value) -> str:
     return NULL_PARTITION if value is None else str(value)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write to several partitions at once, where Spark would else sort all their rows, on disk if need be."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @dataclass
 class TableStore:
     """A versioned Parquet table at ``root`` with schema ``schema``.
@@ -175,9 +195,10 @@ class TableStore:
         if tally:
             rows = tally.watch(rows)
         if not self.partition_by:
-            rows.write.parquet(target)
+            rows.write.parquet(target, compression=COMPRESSION)
             return {"": target}
-        rows.write.partitionBy(self.partition_by).parquet(target)
+        with unsorted_writes(rows.sparkSession):
+            rows.write.partitionBy(self.partition_by).parquet(target, compression=COMPRESSION)
         files, path = self._files(target)
         folders = [f.getPath().getName() for f in files.listStatus(path) if f.isDirectory()]
         return {_unescape(name.split("=", 1)[1]): f"{target}/{name}" for name in folders if "=" in name}
@@ -250,7 +271,9 @@ class TableStore:
         """Publish ``df`` as one partition of a text column, in files of a good size."""
         version = self.version() + 1
         path = f"{self._data_path}/write={uuid4().hex}/{self.partition_by}={value}"
-        df.select([name for name in self.schema.names if name != self.partition_by]).hint("rebalance").write.parquet(path)
+        df.select([name for name in self.schema.names if name != self.partition_by]).hint("rebalance").write.parquet(
+            path, compression=COMPRESSION
+        )
         self._publish(version, tag, False, [(_partition_text(value), path)], note)
         return version
 

@@ -2,6 +2,7 @@
 
 import datetime
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -61,3 +62,19 @@ def test_rows_read_in_order_are_stored_without_a_shuffle(spark, tmp_path):
     store.replace(rows.withColumn("id", F.col("id") + F.spark_partition_id() * 1000), in_order=True)
     assert {r.id // 1000 for r in store.read().collect()} == {0, 1, 2, 3}
     assert len(list(tmp_path.glob("data/*/part=*/*.parquet"))) == 4
+
+
+def test_partitions_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def watched(self, *args, **options):
+        seen.append(int(spark.conf.get(setting)))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before = spark.conf.get(setting)
+    rows = spark.range(3000).select("id", (F.col("id") % 100).cast("string").alias("part")).coalesce(1)
+    store = TableStore(spark, str(tmp_path), rows.schema, "part")
+    store.replace(rows, in_order=True)  # one task writes more partitions than it keeps open
+    assert seen[0] > 1 and spark.conf.get(setting) == before
+    assert sorted(store.read().collect()) == sorted(rows.collect())
