@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from salesmart.functions.measures import collapse_prefix
-from salesmart.operators.staging import split_repeated
+from salesmart.operators.staging import split_by_keys, split_repeated
 
 # Row rules on the sales fact ---------------------------------------------------
 
@@ -293,7 +293,10 @@ def failing_rows(
     if table == "fct_sales":
         for column, dimension in RELATIONSHIPS.values():
             ids = tables[dimension].select(F.col("id").alias("_id"))
-            orphaned = df.where(F.col(column).isNotNull()).join(ids, F.col(column) == F.col("_id"), "left_anti")
+            # Each key is looked up once; only lines whose key may be missing are looked up themselves.
+            missing = df.select(column).distinct().join(ids, F.col(column) == F.col("_id"), "left_anti")
+            suspects = split_by_keys(df, column, missing)[1].where(F.col(column).isNotNull())
+            orphaned = suspects.join(ids, F.col(column) == F.col("_id"), "left_anti")
             parts.append(orphaned.select(row_key, *failure("relationships", column)))
     found = _union(parts).groupBy("check", "column", "row_key").agg(F.min("value").alias("value"))
     return found.select(F.lit(table).alias("table"), "check", "column", "row_key", "value")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.operators.staging import split_by_keys
 from salesmart.plans import loading, refresh
 from salesmart.sources.readers import read_sources
 from salesmart.sources.store import TableStore
@@ -50,3 +51,12 @@ def test_the_report_equals_checks_of_the_stored_tables(spark, odd, tmp_path):
     assert failed == {(row.table, f"{row.check} {row.column}") for row in stored} and failed
     built = {row.name: row.rows for row in report}
     assert built["sales_enriched"] == built["fct_sales"] == built["stg_sales"]
+
+
+def test_lines_are_told_apart_by_a_bitmap_of_keys(spark):
+    rows = spark.range(1000).select("id", F.when(F.col("id") > 0, F.concat(F.lit("C"), "id")).alias("customer"))
+    keys = rows.where("id in (5, 77)").select("customer").unionByName(spark.sql("select 'unknown' customer"))
+    others, found = split_by_keys(rows, "customer", keys)
+    found = {row.id for row in found.collect()}
+    assert {0, 5, 77} <= found and len(found) < 10  # the null key is among them
+    assert {row.id for row in others.collect()} == set(range(1000)) - found
