@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans import loading
 from salesmart.sources import loads
+from salesmart.sources.layers import LayeredTable
 from salesmart.sources.readers import read_sources, read_table
 from salesmart.sources.schemas import ECOM_SALES
 from tests.compare import assert_same_rows, data_dir
@@ -119,3 +120,21 @@ def test_an_older_batch_that_arrives_late_changes_nothing(spark, sf0001, tmp_pat
     assert loads.upsert(lines, loads.stored_lines(late, 4), "late").count() == 0
     assert loads.upsert(lines, loads.stored_lines(late, 6), "newer").count() == 20
     assert [row.quantity for row in lines.read().collect()] == [99] * 20
+
+
+def test_expected_rows_are_read_once_and_again_after_a_fold(spark, tmp_path, monkeypatch):
+    rows = spark.range(100).select(F.col("id").alias("row_id"), F.lit(1).alias("n"))
+    table, reads = LayeredTable(spark, str(tmp_path), rows.schema, ["row_id"]), []
+    table.start(rows, "first")
+    read = table.base.read
+    monkeypatch.setattr(table.base, "read", lambda *a: reads.append(a) or read(*a))
+    with table.expecting(rows.where("row_id < 10").select("row_id")):
+        for n in (2, 3):
+            keys = rows.where(F.col("row_id") == n).select("row_id")
+            assert table.rows_of(keys).collect() == [(n, 1)]
+            table.add(keys.withColumn("n", F.lit(7)), f"change {n}")
+            assert table.rows_of(keys).collect() == [(n, 7)]
+        assert len(reads) == 1
+        table.fold()
+        assert table.rows_of(rows.where("row_id in (2, 4)").select("row_id")).orderBy("row_id").collect() == [(2, 7), (4, 1)]
+    assert table.rows_of(rows.where("row_id = 50").select("row_id")).collect() == [(50, 1)]
